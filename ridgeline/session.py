@@ -75,7 +75,7 @@ def _normalise(path: str) -> str:
     return p
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -89,7 +89,7 @@ def record_created(path: str) -> str:
 
 def path_has_files(spark: SparkSession, path: str) -> bool:
     """Whether a location (any Hadoop file system) still holds at least one file."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return False
     return fs.listFiles(hpath, True).hasNext()
@@ -104,7 +104,7 @@ def remove_created_path(spark: SparkSession, path: str) -> bool:
     key = _normalise(path)
     if key not in _CREATED_PATHS:
         raise PermissionError(f"refusing to remove {path!r}: not created by this run")
-    fs, hpath = _hadoop_fs(spark, key)
+    fs, hpath = hadoop_fs(spark, key)
     removed = bool(fs.delete(hpath, True))
     _CREATED_PATHS.discard(key)
     return removed
