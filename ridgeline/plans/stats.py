@@ -491,3 +491,10 @@ devices AS (
 SELECT t.device_id, t.dte, t.resting_heartrate, t.active_heartrate, t.bmi, t.vo2,
        t.workout_minutes, t.lifestyle, t.steps, d.split
 FROM typed t JOIN devices d ON t.device_id = d.device_id"""
+
+
+ONE_HOT_ENCODE_SQL = """
+SELECT device_id, country,
+       list_transform(cats, lambda c: CASE WHEN c = country THEN 1 ELSE 0 END) AS country_vec
+FROM tracker_users,
+     (SELECT list_sort(list(DISTINCT country)) AS cats FROM tracker_users WHERE country IS NOT NULL) c"""
