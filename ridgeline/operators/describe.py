@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.parse import truncate_to_long
-from ridgeline.operators.ranking import exact_quantiles, join_null_safe, mode_of
+from ridgeline.operators.ranking import join_null_safe, weighted_quantiles
+from ridgeline.session import work_dir
 
 
 def measures_long(df: DataFrame, id_cols: Sequence[str], measures: Sequence[str],
@@ -52,28 +53,46 @@ def describe_long(long_df: DataFrame, group_cols: Sequence[str],
     (NULL when n < 2); quantiles interpolate linearly at ``p * (n - 1)``;
     ``mode`` is the most frequent value truncated toward zero, lowest on ties.
     Groups whose values are all NULL keep a row with n = 0 and NULL statistics.
+
+    The rows are scanned once: they are reduced (map-side) to distinct
+    ``(group, value)`` pairs with their multiplicity, that table is
+    checkpointed to the shared checkpoint folder, and every statistic is
+    derived from it.
     """
     group_cols = list(group_cols)
-    v = F.col(value_col)
-    moments = long_df.groupBy(*group_cols).agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.var_samp(v).alias("variance"),
-        F.stddev_samp(v).alias("stddev"))
-    quantiles = exact_quantiles(long_df, group_cols, value_col,
-                                {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
-    modes = mode_of(long_df.withColumn("_trunc", truncate_to_long(v)), group_cols, "_trunc")
-    out = join_null_safe(join_null_safe(moments, quantiles, group_cols, "left"),
+    work_dir(long_df.sparkSession)
+    counted = (long_df.groupBy(*group_cols, value_col)
+               .agg(F.count(F.lit(1)).alias("_w"))
+               .checkpoint(eager=True))
+    groups = counted.select(*group_cols).distinct()
+    values = counted.where(F.col(value_col).isNotNull())
+    v, w = F.col(value_col).cast("double"), F.col("_w")
+    first = values.groupBy(*group_cols).agg(F.sum(w).alias("n"),
+                                            (F.sum(w * v) / F.sum(w)).alias("mean"))
+    spread = join_null_safe(values, first, group_cols).groupBy(*group_cols).agg(
+        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2"))
+    moments = join_null_safe(first, spread, group_cols).select(
+        *group_cols, "n", "mean",
+        F.when(F.col("n") > 1, F.col("_m2") / (F.col("n") - 1)).alias("variance"))
+    quantiles = weighted_quantiles(values, group_cols, value_col, "_w",
+                                   {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    truncated = values.groupBy(*group_cols, truncate_to_long(v).alias("_trunc")).agg(
+        F.sum(w).alias("_c"))
+    modes = truncated.groupBy(*group_cols).agg(
+        F.max(F.struct(F.col("_c"), (-F.col("_trunc")).alias("_neg"))).alias("_best")).select(
+        *group_cols, (-F.col("_best._neg")).alias("mode"))
+    out = join_null_safe(join_null_safe(join_null_safe(groups, moments, group_cols, "left"),
+                                        quantiles, group_cols, "left"),
                          modes, group_cols, "left")
     return out.select(
         *group_cols,
-        F.col("n"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         F.col("mean"),
         F.col("mean").try_cast("int").alias("mean_int"),
         F.col("median"),
         F.col("mode").cast("long").alias("mode"),
         F.col("variance"),
-        F.col("stddev"),
+        F.sqrt("variance").alias("stddev"),
         F.col("q1"),
         F.col("q3"),
         (F.col("q3") - F.col("q1")).alias("iqr"))

@@ -90,9 +90,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     Returns one row per group that has at least one non-null value, with
     ``n`` and one column per entry of ``quantiles``.
     """
-    group_cols = list(group_cols)
     counted = (df.where(F.col(value_col).isNotNull())
                .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_w")))
+    return weighted_quantiles(counted, group_cols, value_col, "_w", quantiles, buckets)
+
+
+def weighted_quantiles(counted: DataFrame, group_cols: Sequence[str], value_col: str,
+                       weight_col: str, quantiles: Mapping[str, float],
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact quantiles from distinct non-null values with their multiplicities."""
+    group_cols = list(group_cols)
+    counted = counted.where(F.col(value_col).isNotNull()).withColumnRenamed(weight_col, "_w")
     ranked = weighted_ranks(counted, group_cols, value_col, "_w", buckets)
     sizes = counted.groupBy(*group_cols).agg(F.sum("_w").alias("_n"))
     ranked = join_null_safe(ranked, sizes, group_cols)
@@ -144,4 +152,5 @@ def mode_of(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFra
     return best.select(*group_cols, (-F.col("_best._neg")).alias("mode"))
 
 
-__all__ = ["weighted_ranks", "exact_quantiles", "mode_of", "join_null_safe"]
+__all__ = ["weighted_ranks", "exact_quantiles", "weighted_quantiles", "mode_of",
+           "join_null_safe"]
