@@ -21,7 +21,7 @@ from ridgeline.operators.splits import exact_split
 from ridgeline.session import fresh_path
 from ridgeline.sinks.tables import (create_namespace, register_external, save_at_location,
                                     save_managed, write_table)
-from ridgeline.sources.files import read_dataset
+from ridgeline.sources.files import read_csv_raw, read_dataset
 
 USERS = "tracker_users"
 METRICS = "daily_metrics"
@@ -137,6 +137,25 @@ def ingest_daily_metrics(spark: SparkSession, data_dir: str, namespace: str = DE
                                 overwrite, merge_schema)
 
 
+def csv_metric_columns() -> list[str]:
+    """Columns of the daily-metrics CSV export, all read as text."""
+    return ["device_id", "dte", *DOUBLE_MEASURES, "lifestyle", "steps"]
+
+
+def ingest_daily_metrics_csv(spark: SparkSession, csv_path: str,
+                             namespace: str = DEFAULT_NAMESPACE, table: str = "daily_metrics_csv",
+                             path: str | None = None, overwrite: bool = False,
+                             merge_schema: bool = False) -> DataFrame:
+    """Load a headed daily-metrics CSV export: read as text, type leniently, store, register.
+
+    The CSV reader keeps every field as a string; typing is the same lenient
+    parsing as the Parquet ingest, so malformed fields become NULL.
+    """
+    raw = read_csv_raw(spark, csv_path).select(*csv_metric_columns())
+    path = path or fresh_path(spark, "tracker-daily-metrics-csv")
+    return ingest_metrics_table(spark, raw, namespace, table, path, overwrite, merge_schema)
+
+
 # ------------------------------------------------------------ joined view
 
 def users_with_metrics(users: DataFrame, typed: DataFrame) -> DataFrame:
@@ -195,7 +214,7 @@ def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_device_profiles(spark: SparkSession, data_dir: str,
-                          table: str = "device_profiles") -> DataFrame:
+                          table: str = "ridgeline.device_profiles") -> DataFrame:
     """Store the device profiles as a managed table (replacing it) and read it back."""
     return save_managed(build_profiles(spark, data_dir), table)
 
@@ -209,7 +228,7 @@ GROUP BY t.device_id, u.lifestyle"""
 
 
 def create_or_replace_table(spark: SparkSession, data_dir: str,
-                            table: str = "device_profiles_current") -> DataFrame:
+                            table: str = "ridgeline.device_profiles_current") -> DataFrame:
     """Rebuild the device profiles under ``table``, whatever table held the name before."""
     return save_managed(build_profiles(spark, data_dir), table)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgeline.session import path_has_files, remove_created_path
+from ridgeline.session import fresh_path, path_has_files, remove_created_path
 
 WRITE_MODES = ("overwrite", "errorifexists", "append", "ignore")
 
@@ -99,9 +99,26 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
     return spark.table(name)
 
 
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create a database for managed tables if the catalog does not know it.
+
+    A new database gets a fresh location under the shared work folder, so
+    files left by an earlier session whose catalog was not kept can never
+    collide with its managed tables.
+    """
+    if not spark.catalog.databaseExists(namespace):
+        location = fresh_path(spark, f"namespace-{namespace}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+
+
 def save_managed(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` as a managed table, replacing any table of that name and its columns."""
+    """Store ``df`` as a managed table, replacing any table of that name and its columns.
+
+    A qualified name (``namespace.table``) creates the namespace when missing.
+    """
     spark = df.sparkSession
+    if "." in name:
+        ensure_namespace(spark, name.rsplit(".", 1)[0])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     df.write.mode("overwrite").format(fmt).saveAsTable(name)
     return spark.table(name)

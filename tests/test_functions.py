@@ -103,3 +103,28 @@ def test_one_sided_and_udf_agree(spark):
                     student_t_p_value(F.col("t"), F.col("df"), "greater").alias("up")).first()
     assert row.two == pytest.approx(1 - 2 / math.sqrt(6), abs=1e-12)
     assert row.up == pytest.approx(row.two / 2, abs=1e-12)
+
+
+def test_apply_rows_matches_builtin_expression(spark):
+    from pyspark.sql.types import DoubleType
+
+    from ridgeline.functions.rows import apply_rows
+
+    df = spark.createDataFrame([(1.5, "acre"), (2000.0, "sqft"), (None, None)],
+                               "lot double, unit string")
+
+    def to_sqft(row):
+        if row["lot"] is None:
+            return None
+        return row["lot"] * (43560.0 if row["unit"] == "acre" else 1.0)
+
+    got = [r[0] for r in df.select(apply_rows(to_sqft, ["lot", "unit"], DoubleType())).collect()]
+    assert got[:2] == [65340.0, 2000.0] and got[2] is None
+
+
+def test_pandas_sql_round_trip(spark):
+    from ridgeline.sources.files import pandas_sql
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "g string, v double")
+    out = pandas_sql(spark, "SELECT g, avg(v) AS m FROM {t} GROUP BY g", t=df)
+    assert {r.g: r.m for r in out.collect()} == {"a": 2.0, "b": 5.0}
