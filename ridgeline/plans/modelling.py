@@ -202,6 +202,35 @@ def lifestyle_model(label: str = "label", n_rows: int = 1):
                                regParam=1e-4, maxIter=300, tol=1e-9)]
 
 
+def lifestyle_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out check of the missing-lifestyle model: fit on training users, score test users.
+
+    Returns the test accuracy beside the share of the most frequent training
+    class among test users (the majority-class accuracy it has to beat).
+    """
+    prof = profiles_with_side(spark, data_dir).where(F.col("lifestyle").isNotNull())
+    for f in PROFILE_FEATURES:
+        prof = prof.where(F.col(f).isNotNull())
+    codes = features.label_codes(prof, "lifestyle", "_code")
+    known = prof.join(F.broadcast(codes), "lifestyle").withColumn(
+        "label", F.col("_code").cast("double")).cache()
+    try:
+        train = known.where(F.col("split") == "train")
+        model = Pipeline(stages=[classify.assembler(PROFILE_FEATURES),
+                                 *lifestyle_model()]).fit(train)
+        top = (train.groupBy("label").count().orderBy(F.col("count").desc(), "label")
+               .limit(1).select(F.col("label").alias("_top")))
+        test = model.transform(known.where(F.col("split") == "test")).crossJoin(
+            F.broadcast(top))
+        out = test.agg(
+            F.count(F.lit(1)).alias("test_users"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg((F.col("_top") == F.col("label")).cast("double")).alias("majority_accuracy"))
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        known.unpersist()
+
+
 def predict_missing_lifestyle(spark: SparkSession, data_dir: str,
                               workspace: str | None = None) -> DataFrame:
     """Predict a lifestyle for every profiled user who reported none; store model and rows."""
