@@ -40,9 +40,13 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], c: float |
     rows = df.where(F.col(label).isNotNull())
     for f in features:
         rows = rows.where(F.col(f).isNotNull())
-    n = rows.count()
-    lr = logistic_c(label, n, float("inf") if c is None else c, family, max_iter)
-    return Pipeline(stages=[assembler(features), lr]).fit(rows), n
+    rows = rows.cache()
+    try:
+        n = rows.count()
+        lr = logistic_c(label, n, float("inf") if c is None else c, family, max_iter)
+        return Pipeline(stages=[assembler(features), lr]).fit(rows), n
+    finally:
+        rows.unpersist()
 
 
 def decision_tree(label: str, max_depth: int = 5, max_bins: int = 32,

@@ -176,15 +176,22 @@ def decision_tree_lab(spark: SparkSession, data_dir: str, max_depth: int = 5) ->
 # ------------------------------------------------------------ model search
 
 def select_classifier(spark: SparkSession, data_dir: str, max_trials: int = 10,
-                      timeout_minutes: float = 5.0, seed: int = SEARCH_SEED) -> DataFrame:
-    """Try candidate lifestyle classifiers within a trial and time budget; leaderboard."""
+                      timeout_minutes: float = 5.0, seed: int = SEARCH_SEED,
+                      workspace: str | None = None) -> DataFrame:
+    """Try candidate lifestyle classifiers within a trial and time budget; leaderboard.
+
+    The best fitted model is saved to the model registry under the workspace.
+    """
+    base = workspace or fresh_path(spark, "classifier-search")
     coded = lifestyle_coded(spark, data_dir)
     for f in PROFILE_FEATURES:
         coded = coded.where(F.col(f).isNotNull())
     rows = splits.weighted_split(coded, ["device_id"], SEARCH_WEIGHTS, seed)
-    board, _best = classify.search_classifiers(
+    board, best = classify.search_classifiers(
         rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
         "label", PROFILE_FEATURES, max_trials, timeout_minutes * 60.0)
+    if best is not None:
+        tracking.save_model_version(best, f"{base}/models", "lifestyle_classifier")
     best_acc = max((r[3] for r in board if r[3] is not None), default=None)
     best_trial = next((r[0] for r in board if r[3] == best_acc), None)
     out = [(t, fam, settings, acc, t == best_trial) for t, fam, settings, acc in board]
