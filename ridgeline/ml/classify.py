@@ -115,3 +115,94 @@ def search_classifiers(train: DataFrame, valid: DataFrame, label: str,
     finally:
         train.unpersist()
         valid.unpersist()
+
+
+def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float = 1.0,
+                    max_iter: int = 100, tol: float = 1e-12) -> dict:
+    """Binomial logistic regression minimising sum(log-loss) + ||w||² / (2C), exactly.
+
+    Newton's method on standardised features: every iteration is one pass in
+    which each partition sums its loss, gradient and Hessian terms with NumPy
+    and Spark adds the per-partition sums, so the rows never leave the
+    executors and convergence is quadratic. The intercept is unpenalised; the penalty is on the original
+    feature scale. Steps that raise the objective are halved.
+    """
+    import numpy as np
+    import pandas as pd
+
+    feats = list(features)
+    k = len(feats)
+    rows = df.where(F.col(label).isNotNull())
+    for f in feats:
+        rows = rows.where(F.col(f).isNotNull())
+    rows = rows.select(F.col(label).cast("double").alias("_y"),
+                       *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(feats)])
+    rows = rows.cache()
+    try:
+        stats = rows.agg(F.count(F.lit(1)).alias("n"),
+                         *[F.avg(f"_x{j}").alias(f"m{j}") for j in range(k)],
+                         *[F.stddev_pop(f"_x{j}").alias(f"s{j}") for j in range(k)]).first()
+        n = int(stats["n"])
+        mu = np.array([stats[f"m{j}"] or 0.0 for j in range(k)])
+        sd = np.array([stats[f"s{j}"] or 0.0 for j in range(k)])
+        sd = np.where(sd > 0, sd, 1.0)
+        lam = 0.0 if c in (None, float("inf")) else 1.0 / float(c)
+        pen = np.r_[0.0, lam / sd ** 2]
+        scaled = rows.select("_y", *[((F.col(f"_x{j}") - float(mu[j])) / float(sd[j]))
+                                     .alias(f"_u{j}") for j in range(k)]).cache()
+        rows.unpersist()
+        rows = scaled
+
+        names = ["loss"] + [f"g{a}" for a in range(k + 1)] + [
+            f"h{a}_{b}" for a in range(k + 1) for b in range(a, k + 1)]
+        schema = ", ".join(f"{c} double" for c in names)
+        upper = np.triu_indices(k + 1)
+
+        def evaluate(beta):
+            coef = np.asarray(beta, dtype=float)
+
+            def partial(batches):
+                # Sums of one partition: loss, gradient and Hessian terms.
+                total = np.zeros(len(names))
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    x = np.c_[np.ones(len(pdf)), pdf[[f"_u{j}" for j in range(k)]].to_numpy()]
+                    y = pdf["_y"].to_numpy()
+                    z = x @ coef
+                    p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                    loss = np.sum(np.logaddexp(0.0, z) - y * z)
+                    grad = x.T @ (p - y)
+                    hess = (x * (p * (1 - p))[:, None]).T @ x
+                    total += np.r_[loss, grad, hess[upper]]
+                yield pd.DataFrame([total], columns=names)
+
+            got = rows.mapInPandas(partial, schema).agg(
+                *[F.sum(c).alias(c) for c in names]).first()
+            g = np.array([got[f"g{a}"] for a in range(k + 1)]) + pen * beta
+            h = np.zeros((k + 1, k + 1))
+            h[upper] = [got[f"h{a}_{b}"] for a in range(k + 1) for b in range(a, k + 1)]
+            h = h + np.triu(h, 1).T + np.diag(pen)
+            return got["loss"] + 0.5 * float(pen @ (beta * beta)), g, h
+
+        beta = np.zeros(k + 1)
+        obj, g, h = evaluate(beta)
+        iterations = 0
+        for iterations in range(1, max_iter + 1):
+            step = np.linalg.solve(h, g)
+            scale = 1.0
+            while True:
+                cand = beta - scale * step
+                new_obj, new_g, new_h = evaluate(cand)
+                if new_obj <= obj + 1e-12 * abs(obj) or scale < 1e-6:
+                    break
+                scale /= 2
+            beta, obj, g, h = cand, new_obj, new_g, new_h
+            if np.max(np.abs(scale * step)) <= tol * (1 + np.max(np.abs(beta))):
+                break
+        coef = beta[1:] / sd
+        intercept = float(beta[0] - coef @ mu)
+        return {"intercept": intercept, "coefficients": [float(x) for x in coef], "n": n,
+                "iterations": iterations}
+    finally:
+        rows.unpersist()

@@ -82,12 +82,15 @@ def sedentary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_regression_l2(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
-    """L2-penalised (C = 1) logistic model of being sedentary; one row per term."""
-    model, n = classify.fit_logistic(sedentary_frame(spark, data_dir), "y", PROFILE_FEATURES, c,
-                                     family="binomial")
-    lr = model.stages[-1]
-    rows = [("intercept", float(lr.intercept), n)]
-    rows += [(f, float(w), n) for f, w in zip(PROFILE_FEATURES, lr.coefficients.toArray())]
+    """L2-penalised (C = 1) logistic model of being sedentary; one row per term.
+
+    Fitted by distributed Newton iterations, so the coefficients are the
+    exact minimiser of sum(log-loss) + ||w||² / 2 to machine precision.
+    """
+    fit = classify.newton_logistic(sedentary_frame(spark, data_dir), "y", PROFILE_FEATURES, c)
+    n = fit["n"]
+    rows = [("intercept", fit["intercept"], n)]
+    rows += [(f, w, n) for f, w in zip(PROFILE_FEATURES, fit["coefficients"])]
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
 
 

@@ -82,6 +82,10 @@ def test_logistic_c1_matches_newton(spark):
     assert used == n
     assert lr.intercept == pytest.approx(w[0], rel=1e-4, abs=1e-6)
     assert list(lr.coefficients.toArray()) == pytest.approx(w[1:], rel=1e-4, abs=1e-6)
+    exact = classify.newton_logistic(df.repartition(3), "y", ["a", "b"], 1.0)
+    assert exact["n"] == n
+    assert exact["intercept"] == pytest.approx(w[0], rel=1e-10, abs=1e-12)
+    assert exact["coefficients"] == pytest.approx(w[1:], rel=1e-10, abs=1e-12)
 
 
 def test_runs_table_and_model_versions(spark):
