@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def exact_split_threshold(keys: DataFrame, key_cols: Sequence[str], test_fractio
     cum = (per_prefix
            .withColumn("_through", F.sum("_c").over(upto))
            .withColumn("_n", F.sum("_c").over(everything))
-           .withColumn("_k", F.ceil(F.lit(float(test_fraction)) * F.col("_n")).cast("long"))
+           # Decimal arithmetic keeps ceil(fraction * n) exact for any fraction and count.
+           .withColumn("_k", F.ceil(F.lit(Decimal(repr(float(test_fraction))))
+                                    * F.col("_n").cast("decimal(38,0)")).cast("long"))
            .withColumn("_before", F.col("_through") - F.col("_c")))
     cut_prefix = cum.where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_through")))
     in_cut = hashed.join(F.broadcast(cut_prefix.select("_prefix", "_before", "_k")), "_prefix")

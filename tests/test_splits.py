@@ -60,3 +60,11 @@ def test_sample_rows_repeatable_and_bounded(spark):
     assert sample_rows(df, ["k"], 500, 3).count() == 50
     picks = {sample_rows(df, ["k"], 1, s).first().k for s in range(40)}
     assert len(picks) > 10
+
+
+def test_exact_split_size_is_exact_ceiling(spark):
+    # The split size is the exact ceiling of fraction times the number of keys.
+    for n, fraction, want in ((10, 0.7, 7), (35, 0.2, 7), (261, 0.2, 53), (1, 0.2, 1)):
+        df = spark.createDataFrame([(f"u{i}",) for i in range(n)], "k string")
+        sides = _sides(exact_split(df, ["k"], fraction, 42))
+        assert sum(s == "test" for s in sides.values()) == want
