@@ -9,16 +9,16 @@ works on a table whose size is the number of devices, not of daily rows.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.ml import classify, linear, tracking
 from ridgeline.operators import evaluation, features, splits
 from ridgeline.plans.stats import sedentary_baseline_report
-from ridgeline.plans.tracker import (LIFESTYLES, MEAN_FEATURES, PROFILE_FEATURES, SEDENTARY,
+from ridgeline.plans.tracker import (MEAN_FEATURES, PROFILE_FEATURES, SEDENTARY,
                                      build_profiles, metric_means, persist_user_split,
                                      read_users, split_users)
 from ridgeline.session import fresh_path

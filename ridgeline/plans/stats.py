@@ -305,12 +305,17 @@ def welch_tests_all_pairs(spark: SparkSession, data_dir: str, alpha: float = 0.0
 
 def _t_tail_sql(source: str, keys: str) -> str:
     """DuckDB two-sided Student-t tail by midpoint integration of the density (an
-    independent method from the continued fraction used in Spark)."""
+    independent method from the continued fraction used in Spark).
+
+    The tail beyond |t| is mapped onto (0, 1] by s = |t| + c (1 - w) / w with
+    c = 1 / (1 + |t|), so the decay of the density spans the whole interval.
+    """
     return f"""
 tail AS (
   SELECT {keys}, 2.0 * sum(exp(lgamma((df + 1) / 2) - lgamma(df / 2) - 0.5 * ln(df * pi())
-                   - (df + 1) / 2 * ln(1 + power(abs(t) + (1 - w) / w, 2) / df)) / (w * w)) / 20000 AS p
-  FROM {source}, (SELECT (i - 0.5) / 20000 AS w FROM range(1, 20001) g(i)) grid
+                   - (df + 1) / 2 * ln(1 + power(abs(t) + (1 - w) / w / (1 + abs(t)), 2) / df))
+                   / (w * w) / (1 + abs(t))) / 100000 AS p
+  FROM {source}, (SELECT (i - 0.5) / 100000 AS w FROM range(1, 100001) g(i)) grid
   WHERE t IS NOT NULL GROUP BY {keys})"""
 
 
