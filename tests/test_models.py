@@ -109,3 +109,43 @@ def test_runs_table_and_model_versions(spark):
     tracking.record_run(spark, f"{base}/runs", {"k": 2}, {"m": None}, "x1 double", p1)
     runs = tracking.read_runs(spark, f"{base}/runs").collect()
     assert [r.params["k"] for r in runs] == ["1", "2"] and len({r.run_id for r in runs}) == 2
+
+
+def _exact_multinomial(X, y, lam=1.0):
+    n, p = X.shape
+    k = int(y.max()) + 1
+    onehot = np.eye(k)[y]
+    w = np.zeros((k, p))
+    pen = np.r_[0.0, np.full(p - 1, lam)]
+    for _ in range(200):
+        z = X @ w.T
+        z -= z.max(1, keepdims=True)
+        prob = np.exp(z)
+        prob /= prob.sum(1, keepdims=True)
+        grad = (prob - onehot).T @ X + w * pen
+        hess = np.zeros((k * p, k * p))
+        for a in range(k):
+            for b in range(k):
+                wt = prob[:, a] * ((a == b) - prob[:, b])
+                hess[a * p:(a + 1) * p, b * p:(b + 1) * p] = X.T @ (X * wt[:, None])
+        hess += np.diag(np.tile(pen, k))
+        step = np.linalg.lstsq(hess, grad.ravel(), rcond=None)[0].reshape(k, p)
+        w -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return w
+
+
+def test_multinomial_c1_accuracy_matches_exact_minimiser(spark):
+    rng = np.random.default_rng(4)
+    n = 600
+    y = rng.integers(0, 3, n)
+    X = np.c_[rng.normal(y * 1.2, 1.5), rng.normal(10 - y * 2.0, 3.0)]
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(X, y)],
+                               "a double, b double, label double")
+    model, used = classify.fit_logistic(df, "label", ["a", "b"], 1.0, family="multinomial")
+    got = model.transform(df).agg(F.avg((F.col("prediction") == F.col("label"))
+                                        .cast("double"))).first()[0]
+    w = _exact_multinomial(np.c_[np.ones(n), X], y)
+    want = np.mean((np.c_[np.ones(n), X] @ w.T).argmax(1) == y)
+    assert used == n and got == pytest.approx(want, abs=1e-12)
