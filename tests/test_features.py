@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ridgeline.operators import describe, evaluation, features, inference
 from ridgeline.operators.frames import conform_schema, rename_columns, replicate_rows
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def test_label_codes_alphabetical(spark):
@@ -100,3 +100,16 @@ def test_rename_and_replicate(spark):
     assert sorted(r.copy_no for r in rep.collect()) == [0, 0, 1, 1, 2, 2]
     with pytest.raises(ValueError):
         replicate_rows(df, 0)
+
+
+def test_event_probabilities_known_answers(spark):
+    ranks = ["A", "2", "3", "4", "5", "6", "7", "8", "9", "10", "J", "Q", "K"]
+    deck = spark.createDataFrame([(r, s) for r in ranks for s in "CDHS"],
+                                 "rank string, suit string")
+    row = inference.event_probabilities(deck, F.col("rank") == "Q", F.col("rank") == "K").first()
+    assert row.p_a_or_b == pytest.approx(2 / 13) and row.p_a_and_b == 0.0
+    dice = spark.createDataFrame([(a, b) for a in range(1, 7) for b in range(1, 7)],
+                                 "first int, second int")
+    row = inference.event_probabilities(dice, F.col("first") == 2, F.col("second") == 6).first()
+    assert row.p_a_and_b == pytest.approx(1 / 36)
+    assert row.p_a_times_p_b == pytest.approx(1 / 36)

@@ -149,3 +149,26 @@ def test_multinomial_c1_accuracy_matches_exact_minimiser(spark):
     w = _exact_multinomial(np.c_[np.ones(n), X], y)
     want = np.mean((np.c_[np.ones(n), X] @ w.T).argmax(1) == y)
     assert used == n and got == pytest.approx(want, abs=1e-12)
+
+
+@pytest.mark.parametrize("alpha,lam", [(0.0, 0.1), (0.5, 0.1)])
+def test_price_model_metrics_match_exact_minimiser(spark, sf_dir, alpha, lam):
+    from ridgeline.plans import housing
+
+    frame = housing.model_frame(spark, sf_dir).toPandas()
+    train, test = frame[frame.split == "train"], frame[frame.split == "test"]
+    X = train[housing.MODEL_FEATURES].to_numpy(float)
+    lo, hi = X.min(0), X.max(0)
+
+    def scale(a):
+        return np.where(hi > lo, (a - lo) / np.where(hi > lo, hi - lo, 1.0), 0.5)
+
+    b0, w = _enet_exact(scale(X), train.price.to_numpy(float), lam, alpha)
+    yt = test.price.to_numpy(float)
+    pred = b0 + scale(test[housing.MODEL_FEATURES].to_numpy(float)) @ w
+    rmse = float(np.sqrt(np.mean((yt - pred) ** 2)))
+    r2 = float(1 - np.sum((yt - pred) ** 2) / np.sum((yt - yt.mean()) ** 2))
+    got = housing.housing_price_model(spark, sf_dir, alpha, lam, 100).first()
+    assert got.n_train == len(train) and got.n_test == len(test)
+    assert got.rmse == pytest.approx(rmse, rel=1e-6)
+    assert got.r2 == pytest.approx(r2, rel=1e-6, abs=1e-9)
