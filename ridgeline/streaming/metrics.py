@@ -78,11 +78,13 @@ def start_metric_means(spark: SparkSession, landing: str, output: str, checkpoin
     return writer.start()
 
 
-def current_metric_means(spark: SparkSession, output: str) -> DataFrame:
+def current_metric_means(spark: SparkSession, output: str,
+                         view_name: str | None = "device_metric_means_current") -> DataFrame:
     """The newest published version of every group, as average measures.
 
     The newest version is chosen with ``max_by`` on the batch id, an
-    aggregate Spark combines map-side.
+    aggregate Spark combines map-side. The result is also registered as a
+    session view under ``view_name`` so later queries read it by name.
     """
     published = spark.read.parquet(output)
     value_cols = [c for c in published.columns
@@ -92,4 +94,7 @@ def current_metric_means(spark: SparkSession, output: str) -> DataFrame:
     means = [F.when(F.col(f"_v.{name}__n") > 0,
                     F.col(f"_v.{name}__sum") / F.col(f"_v.{name}__n")).alias(name)
              for name in MEAN_MEASURES]
-    return latest.select("device_id", "lifestyle", *means).select(*MEAN_COLUMNS)
+    current = latest.select("device_id", "lifestyle", *means).select(*MEAN_COLUMNS)
+    if view_name:
+        current.createOrReplaceTempView(view_name)
+    return current

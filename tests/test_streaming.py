@@ -46,5 +46,6 @@ def test_running_means_take_late_rows(spark, odd_dir):
     _land(late, landing, 2)
     stream.start_metric_means(spark, landing, out, ckpt, raw.schema, 1).awaitTermination()
     stream.start_metric_means(spark, landing, out, ckpt, raw.schema, 1).awaitTermination()
-    assert_frame_matches_sql(stream.current_metric_means(spark, out), odd_dir,
-                             DEVICE_METRIC_MEANS_SQL, rel=1e-9)
+    assert_frame_matches_sql(stream.current_metric_means(spark, out, "stream_test_means"),
+                             odd_dir, DEVICE_METRIC_MEANS_SQL, rel=1e-9)
+    assert spark.table("stream_test_means").count() > 0
