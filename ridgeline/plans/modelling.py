@@ -98,7 +98,7 @@ def lifestyle_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles with a known lifestyle and its alphabetical class code as ``label``."""
     prof = build_profiles(spark, data_dir).where(F.col("lifestyle").isNotNull())
     codes = features.label_codes(read_users(spark, data_dir), "lifestyle", "_code")
-    return prof.join(F.broadcast(codes), "lifestyle").withColumn(
+    return prof.join(codes, "lifestyle").withColumn(
         "label", F.col("_code").cast("double")).drop("_code")
 
 
@@ -123,7 +123,7 @@ def logistic_regression_multinomial(spark: SparkSession, data_dir: str,
     for f in MEAN_FEATURES:
         means = means.where(F.col(f).isNotNull())
     index = features.label_frequency_index(means, "lifestyle", "label", "_n").drop("_n")
-    rows = splits.weighted_split(means.join(F.broadcast(index), "lifestyle"),
+    rows = splits.weighted_split(means.join(index, "lifestyle"),
                                  ["device_id", "lifestyle"], SEARCH_WEIGHTS, seed).cache()
     try:
         train = rows.where(F.col("split") == "train")
@@ -161,8 +161,8 @@ def decision_tree_lab(spark: SparkSession, data_dir: str, max_depth: int = 5) ->
         model = tree.fit(rows.where(F.col("split") == "train"))
         codes = features.label_codes(read_users(spark, data_dir), "lifestyle", "_code")
         test = model.transform(rows.where(F.col("split") == "test")).join(
-            F.broadcast(codes.select(F.col("lifestyle").alias("predicted_lifestyle"),
-                                     F.col("_code").cast("double").alias("prediction"))),
+            codes.select(F.col("lifestyle").alias("predicted_lifestyle"),
+                         F.col("_code").cast("double").alias("prediction")),
             "prediction", "left")
         labels = [r[0] for r in codes.orderBy("_code").select("lifestyle").collect()]
         pairs = test.select(F.col("lifestyle").alias("actual"),
@@ -222,7 +222,7 @@ def lifestyle_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in PROFILE_FEATURES:
         prof = prof.where(F.col(f).isNotNull())
     codes = features.label_codes(prof, "lifestyle", "_code")
-    known = prof.join(F.broadcast(codes), "lifestyle").withColumn(
+    known = prof.join(codes, "lifestyle").withColumn(
         "label", F.col("_code").cast("double")).cache()
     try:
         train = known.where(F.col("split") == "train")
@@ -249,14 +249,14 @@ def predict_missing_lifestyle(spark: SparkSession, data_dir: str,
     for f in PROFILE_FEATURES:
         prof = prof.where(F.col(f).isNotNull())
     codes = features.label_codes(prof, "lifestyle", "_code")
-    known = prof.join(F.broadcast(codes), "lifestyle").withColumn(
+    known = prof.join(codes, "lifestyle").withColumn(
         "label", F.col("_code").cast("double"))
     model = Pipeline(stages=[classify.assembler(PROFILE_FEATURES), *lifestyle_model()]).fit(known)
     tracking.save_model_version(model, f"{base}/models", "lifestyle")
     unknown = prof.where(F.col("lifestyle").isNull())
     names = codes.select(F.col("_code").cast("double").alias("prediction"),
                          F.col("lifestyle").alias("predicted_lifestyle"))
-    pred = (model.transform(unknown).join(F.broadcast(names), "prediction")
+    pred = (model.transform(unknown).join(names, "prediction")
             .select("device_id", "predicted_lifestyle"))
     return save_at_location(pred, "predicted_lifestyles", f"{base}/predictions")
 
