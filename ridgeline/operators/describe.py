@@ -64,14 +64,16 @@ def describe_long(long_df: DataFrame, group_cols: Sequence[str],
     counted = (long_df.groupBy(*group_cols, value_col)
                .agg(F.count(F.lit(1)).alias("_w"))
                .checkpoint(eager=True))
-    groups = counted.select(*group_cols).distinct()
     values = counted.where(F.col(value_col).isNotNull())
     v, w = F.col(value_col).cast("double"), F.col("_w")
-    first = values.groupBy(*group_cols).agg(F.sum(w).alias("n"),
-                                            (F.sum(w * v) / F.sum(w)).alias("mean"))
+    present = F.col(value_col).isNotNull()
+    # One row per group, all-NULL groups included (their n is 0, their mean NULL).
+    first = counted.groupBy(*group_cols).agg(
+        F.coalesce(F.sum(F.when(present, w)), F.lit(0)).alias("n"),
+        (F.sum(F.when(present, w * v)) / F.sum(F.when(present, w))).alias("mean"))
     spread = join_null_safe(values, first, group_cols).groupBy(*group_cols).agg(
         F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2"))
-    moments = join_null_safe(first, spread, group_cols).select(
+    moments = join_null_safe(first, spread, group_cols, "left").select(
         *group_cols, "n", "mean",
         F.when(F.col("n") > 1, F.col("_m2") / (F.col("n") - 1)).alias("variance"))
     quantiles = weighted_quantiles(values, group_cols, value_col, "_w",
@@ -81,8 +83,7 @@ def describe_long(long_df: DataFrame, group_cols: Sequence[str],
     modes = truncated.groupBy(*group_cols).agg(
         F.max(F.struct(F.col("_c"), (-F.col("_trunc")).alias("_neg"))).alias("_best")).select(
         *group_cols, (-F.col("_best._neg")).alias("mode"))
-    out = join_null_safe(join_null_safe(join_null_safe(groups, moments, group_cols, "left"),
-                                        quantiles, group_cols, "left"),
+    out = join_null_safe(join_null_safe(moments, quantiles, group_cols, "left"),
                          modes, group_cols, "left")
     return out.select(
         *group_cols,
