@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.ml import classify, linear, tracking
 from ridgeline.operators import evaluation, features, splits
-from ridgeline.plans.stats import sedentary_baseline_report
+from ridgeline.plans.stats import PROFILES_SQL, sedentary_baseline_report
 from ridgeline.plans.tracker import (MEAN_FEATURES, PROFILE_FEATURES, SEDENTARY,
                                      build_profiles, metric_means, persist_user_split,
                                      read_users, split_users)
@@ -303,3 +303,39 @@ def lifestyle_classification_project(spark: SparkSession, data_dir: str,
         "beats_baseline boolean, meets_target boolean")
 
 
+
+
+# ----------------------------------------------------- one-feature lines
+
+def linear_regression_simple(spark: SparkSession, data_dir: str,
+                             target: str = "mean_steps") -> DataFrame:
+    """Least-squares line of device mean steps on each other profile measure alone.
+
+    All lines come from one aggregation pass with Spark's ``regr_*``
+    aggregates (pairs with a NULL on either side are skipped).
+    """
+    prof = build_profiles(spark, data_dir)
+    feats = [f for f in PROFILE_FEATURES if f != target]
+    y = F.col(target)
+    aggs = []
+    for f in feats:
+        x = F.col(f)
+        aggs += [F.regr_count(y, x).alias(f"{f}__n"), F.regr_slope(y, x).alias(f"{f}__slope"),
+                 F.regr_intercept(y, x).alias(f"{f}__intercept"),
+                 F.regr_r2(y, x).alias(f"{f}__r2")]
+    row = prof.agg(*aggs)
+    parts = [row.select(F.lit(f).alias("feature"), F.col(f"{f}__n").cast("long").alias("n"),
+                        F.col(f"{f}__slope").alias("slope"),
+                        F.col(f"{f}__intercept").alias("intercept"),
+                        F.col(f"{f}__r2").alias("r2")) for f in feats]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+LINEAR_REGRESSION_SIMPLE_SQL = "WITH " + PROFILES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, regr_count(mean_steps, {f})::BIGINT AS n,
+       regr_slope(mean_steps, {f}) AS slope, regr_intercept(mean_steps, {f}) AS intercept,
+       regr_r2(mean_steps, {f}) AS r2 FROM profiles"""
+    for f in ["mean_bmi", "mean_active_heartrate", "mean_resting_heartrate", "mean_vo2"])

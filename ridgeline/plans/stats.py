@@ -503,3 +503,26 @@ SELECT device_id, country,
        list_transform(cats, lambda c: CASE WHEN c = country THEN 1 ELSE 0 END) AS country_vec
 FROM tracker_users,
      (SELECT list_sort(list(DISTINCT country)) AS cats FROM tracker_users WHERE country IS NOT NULL) c"""
+
+
+def iqr_by_group(spark: SparkSession, data_dir: str, measure: str = "steps") -> DataFrame:
+    """Exact first and third quartiles of one daily measure per lifestyle, and their difference."""
+    if measure not in MEASURES:
+        raise ValueError(f"measure must be one of {MEASURES}")
+    from ridgeline.operators.ranking import exact_quantiles
+
+    typed = typed_metrics(spark, data_dir).select(
+        "lifestyle", F.col(measure).cast("double").alias("value"))
+    q = exact_quantiles(typed, ["lifestyle"], "value", {"q1": 0.25, "q3": 0.75})
+    return q.select("lifestyle", "n", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
+
+
+def iqr_by_group_sql(measure: str = "steps") -> str:
+    return "WITH " + TYPED_METRICS_SQL + f"""
+SELECT lifestyle, count({measure}) AS n, quantile_cont({measure}, 0.25) AS q1,
+       quantile_cont({measure}, 0.75) AS q3,
+       quantile_cont({measure}, 0.75) - quantile_cont({measure}, 0.25) AS iqr
+FROM typed WHERE {measure} IS NOT NULL GROUP BY lifestyle"""
+
+
+IQR_BY_GROUP_SQL = iqr_by_group_sql()

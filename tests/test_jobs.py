@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_frame_matches_sql
-from ridgeline.plans import housing, names, rentals, stats, tables, taxi, tracker
+from ridgeline.plans import housing, modelling, names, rentals, stats, tables, taxi, tracker
 
 CASES = {
     "typed_metrics": (tracker.typed_metrics, tracker.TYPED_DAILY_METRICS_SQL),
@@ -42,6 +42,9 @@ CASES = {
     "roc_auc": (stats.roc_auc, stats.ROC_AUC_SQL),
     "regression_errors": (stats.regression_errors, stats.REGRESSION_ERRORS_SQL),
     "split_by_device": (stats.split_by_device, stats.SPLIT_BY_DEVICE_SQL),
+    "iqr_by_group": (stats.iqr_by_group, stats.IQR_BY_GROUP_SQL),
+    "linear_regression_simple": (modelling.linear_regression_simple,
+                                 modelling.LINEAR_REGRESSION_SIMPLE_SQL),
     "normalize_units": (housing.normalize_units, housing.NORMALIZE_UNITS_SQL),
     "min_max_scale": (housing.min_max_scale, housing.MIN_MAX_SCALE_SQL),
     "impute_median": (housing.impute_median, housing.IMPUTE_MEDIAN_SQL),
