@@ -84,14 +84,16 @@ def weighted_split(df: DataFrame, key_cols: Sequence[str], weights: Sequence[flo
     """Assign each key independently to side i with probability weights[i] / sum(weights).
 
     The draw is a seeded hash of the key, so sizes are approximate while
-    membership is exactly repeatable.
+    membership is exactly repeatable. Without key columns the draw falls back
+    to Spark's seeded ``rand``, which, like ``randomSplit``, repeats only for
+    the same partitioning of the input.
     """
     if len(weights) != len(names):
         raise ValueError("one name per weight")
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative with a positive sum")
-    u = seeded_unit(seed, *key_cols)
+    u = seeded_unit(seed, *key_cols) if key_cols else F.rand(seed)
     bounds = []
     acc = 0.0
     for w in weights[:-1]:

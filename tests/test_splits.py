@@ -68,3 +68,12 @@ def test_exact_split_size_is_exact_ceiling(spark):
         df = spark.createDataFrame([(f"u{i}",) for i in range(n)], "k string")
         sides = _sides(exact_split(df, ["k"], fraction, 42))
         assert sum(s == "test" for s in sides.values()) == want
+
+
+def test_weighted_split_without_key(spark):
+    df = spark.range(4000).coalesce(2)
+    out = weighted_split(df, [], [0.5, 0.5], 3)
+    counts = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    assert set(counts) == {"train", "test"} and abs(counts["test"] - 2000) < 200
+    again = weighted_split(df, [], [0.5, 0.5], 3)
+    assert _sides(out, "id") == _sides(again, "id")
