@@ -49,3 +49,21 @@ def test_running_means_take_late_rows(spark, odd_dir):
     assert_frame_matches_sql(stream.current_metric_means(spark, out, "stream_test_means"),
                              odd_dir, DEVICE_METRIC_MEANS_SQL, rel=1e-9)
     assert spark.table("stream_test_means").count() > 0
+
+
+def test_ingest_stopped_mid_stream_resumes_exactly_once(spark, odd_dir):
+    import time
+
+    raw = read_raw_metrics(spark, odd_dir)
+    base = fresh_path(spark, "stream-test-midway")
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    _land(raw, landing, 6)
+    query = stream.start_typed_ingest(spark, landing, table, ckpt, raw.schema, 1,
+                                      available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.5)
+    query.stop()
+    assert query.recentProgress, "the stream made no progress before the stop"
+    stream.start_typed_ingest(spark, landing, table, ckpt, raw.schema, 1).awaitTermination()
+    assert_frame_matches_sql(spark.read.parquet(table), odd_dir, TYPED_DAILY_METRICS_SQL)
