@@ -122,3 +122,17 @@ def test_jdbc_keyed_and_sorted_loads(spark):
     assert count_jdbc(spark, url, "SORTED", props) == 61
     grouped = trips.repartition(4, F.col("hour")).withColumn("pid", F.spark_partition_id())
     assert grouped.groupBy("hour").agg(F.countDistinct("pid").alias("w")).where("w > 1").count() == 0
+
+
+def test_truncate_reload_keeps_the_table_definition(spark):
+    from pyspark.sql.types import DecimalType
+
+    url, props = _derby(spark, "definition")
+    trips = _trips(spark)
+    # The table declares its own column type; a drop and re-create would lose it.
+    (trips.write.option("createTableColumnTypes", "d DECIMAL(10,2)")
+     .jdbc(url, "DEFINED", mode="overwrite", properties=props))
+    jdbc_sink.overwrite_truncate_jdbc(trips, url, "DEFINED", props)
+    back = read_jdbc(spark, url, "DEFINED", props)
+    assert back.schema["d"].dataType == DecimalType(10, 2)
+    assert back.count() == trips.count()
