@@ -82,7 +82,7 @@ def drop_table(spark: SparkSession, data_dir: str, first: str = "users_copy_a",
     return spark.createDataFrame(rows, "table_name string, exists boolean, files boolean")
 
 
-# Reference SQL (DuckDB) for what readers of the stored tables see.
+# DuckDB SQL stating what readers of the stored tables see.
 USERS_SQL = "SELECT device_id, lifestyle, country, signup_dte FROM tracker_users"
 NARROWED_USERS_SQL = "SELECT device_id, lifestyle, country FROM tracker_users"
 WIDENED_USERS_SQL = """

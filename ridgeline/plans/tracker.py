@@ -64,7 +64,7 @@ def typed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_metrics(read_raw_metrics(spark, data_dir))
 
 
-# DuckDB form of the typed rows, shared by the reference queries below.
+# DuckDB form of the typed rows, shared by the expected-result SQL below.
 TYPED_METRICS_SQL = r"""
 typed AS (
   SELECT device_id, dte,

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB over the same Parquet tables),
+"""Jobs compared with SQL stating their expected result (DuckDB over the same Parquet tables),
 on the sf0.01 tables and on the small tables with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
