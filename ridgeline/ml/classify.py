@@ -118,14 +118,18 @@ def search_classifiers(train: DataFrame, valid: DataFrame, label: str,
 
 
 def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float = 1.0,
-                    max_iter: int = 100, tol: float = 1e-12) -> dict:
+                    max_iter: int = 100, tol: float = 1e-12,
+                    start: tuple[float, Sequence[float]] | None = None) -> dict:
     """Binomial logistic regression minimising sum(log-loss) + ||w||² / (2C), exactly.
 
     Newton's method on standardised features: every iteration is one pass in
     which each partition sums its loss, gradient and Hessian terms with NumPy
     and Spark adds the per-partition sums, so the rows never leave the
-    executors and convergence is quadratic. The intercept is unpenalised; the penalty is on the original
-    feature scale. Steps that raise the objective are halved.
+    executors and convergence is quadratic. The intercept is unpenalised;
+    the penalty is on the original feature scale. Steps that raise the
+    objective are halved. ``start`` (intercept and coefficients on the
+    original scale) lets a cheap approximate fit seed the iterations, which
+    then only polish it.
     """
     import numpy as np
     import pandas as pd
@@ -186,6 +190,10 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
             return got["loss"] + 0.5 * float(pen @ (beta * beta)), g, h
 
         beta = np.zeros(k + 1)
+        if start is not None:
+            # (intercept, coefficients) on the original scale, e.g. from L-BFGS.
+            w0 = np.asarray(start[1], dtype=float)
+            beta = np.r_[float(start[0]) + float(w0 @ mu), w0 * sd]
         obj, g, h = evaluate(beta)
         iterations = 0
         for iterations in range(1, max_iter + 1):

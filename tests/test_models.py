@@ -172,3 +172,17 @@ def test_price_model_metrics_match_exact_minimiser(spark, sf_dir, alpha, lam):
     assert got.n_train == len(train) and got.n_test == len(test)
     assert got.rmse == pytest.approx(rmse, rel=1e-6)
     assert got.r2 == pytest.approx(r2, rel=1e-6, abs=1e-9)
+
+
+def test_newton_from_a_start_point_reaches_the_same_minimiser(spark):
+    rng = np.random.default_rng(6)
+    n = 200
+    X = rng.normal(0, 1, (n, 2))
+    yv = (rng.random(n) < 1 / (1 + np.exp(-(X[:, 0] - X[:, 1])))).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(X, yv)],
+                               "a double, b double, y double")
+    cold = classify.newton_logistic(df, "y", ["a", "b"], 1.0)
+    warm = classify.newton_logistic(df, "y", ["a", "b"], 1.0,
+                                    start=(cold["intercept"] + 0.01, cold["coefficients"]))
+    assert warm["iterations"] <= 3
+    assert warm["coefficients"] == pytest.approx(cold["coefficients"], rel=1e-10)
