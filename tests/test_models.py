@@ -184,5 +184,5 @@ def test_newton_from_a_start_point_reaches_the_same_minimiser(spark):
     cold = classify.newton_logistic(df, "y", ["a", "b"], 1.0)
     warm = classify.newton_logistic(df, "y", ["a", "b"], 1.0,
                                     start=(cold["intercept"] + 0.01, cold["coefficients"]))
-    assert warm["iterations"] <= 3
+    assert warm["iterations"] < cold["iterations"]
     assert warm["coefficients"] == pytest.approx(cold["coefficients"], rel=1e-10)
