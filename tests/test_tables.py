@@ -136,3 +136,18 @@ def test_truncate_reload_keeps_the_table_definition(spark):
     back = read_jdbc(spark, url, "DEFINED", props)
     assert back.schema["d"].dataType == DecimalType(10, 2)
     assert back.count() == trips.count()
+
+
+def test_sorted_load_order_is_descending_across_and_within_writers(spark):
+    trips = spark.createDataFrame([(i, i % 24) for i in range(2000)], "id int, hour int")
+    ordered = jdbc_sink.ordered_for_load(trips.repartition(5), F.col("hour").desc())
+    tagged = ordered.withColumn("pid", F.spark_partition_id()).collect()
+    hours_by_writer = {}
+    for row in tagged:
+        hours_by_writer.setdefault(row.pid, []).append(row.hour)
+    writers = sorted(hours_by_writer)
+    for pid in writers:
+        hours = hours_by_writer[pid]
+        assert hours == sorted(hours, reverse=True)
+    for a, b in zip(writers, writers[1:]):
+        assert min(hours_by_writer[a]) >= max(hours_by_writer[b])
