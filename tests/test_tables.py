@@ -140,7 +140,12 @@ def test_truncate_reload_keeps_the_table_definition(spark):
 
 def test_sorted_load_order_is_descending_across_and_within_writers(spark):
     trips = spark.createDataFrame([(i, i % 24) for i in range(2000)], "id int, hour int")
-    ordered = jdbc_sink.ordered_for_load(trips.repartition(5), F.col("hour").desc())
+    for writers in (None, 3):
+        _check_descending(jdbc_sink.ordered_for_load(trips.repartition(5),
+                                                     F.col("hour").desc(), writers))
+
+
+def _check_descending(ordered):
     tagged = ordered.withColumn("pid", F.spark_partition_id()).collect()
     hours_by_writer = {}
     for row in tagged:
