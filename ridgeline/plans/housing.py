@@ -204,3 +204,24 @@ def score_saved_model(spark: SparkSession, data_dir: str, workspace: str | None
     version, _path = tracking.save_model_version(model, f"{base}/models", MODEL_NAME)
     reloaded = tracking.load_model_version(f"{base}/models", MODEL_NAME, version)
     return reloaded.transform(frame).select("listing_id", "prediction")
+
+
+def score_model_versions(spark: SparkSession, data_dir: str,
+                         runs: Sequence[tuple[float, float, int]] = tuple(DEFAULT_RUNS),
+                         workspace: str | None = None) -> DataFrame:
+    """Save one price model per parameter triple as successive versions, reload
+    versions 1 and 2 and score the listings with both, side by side.
+
+    Version 1's predictions equal the first in-memory model's: saving a later
+    version leaves earlier ones untouched.
+    """
+    if len(runs) < 2:
+        raise ValueError("two parameter triples are needed for two versions")
+    base = workspace or fresh_path(spark, "housing-versions")
+    frame = model_frame(spark, data_dir)
+    for run in runs[:2]:
+        tracking.save_model_version(train_price_model(frame, *run), f"{base}/models", MODEL_NAME)
+    first = tracking.load_model_version(f"{base}/models", MODEL_NAME, 1).transform(frame)
+    second = tracking.load_model_version(f"{base}/models", MODEL_NAME, 2).transform(frame)
+    return first.select("listing_id", F.col("prediction").alias("prediction_v1")).join(
+        second.select("listing_id", F.col("prediction").alias("prediction_v2")), "listing_id")

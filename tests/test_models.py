@@ -186,3 +186,15 @@ def test_newton_from_a_start_point_reaches_the_same_minimiser(spark):
                                     start=(cold["intercept"] + 0.01, cold["coefficients"]))
     assert warm["iterations"] < cold["iterations"]
     assert warm["coefficients"] == pytest.approx(cold["coefficients"], rel=1e-10)
+
+
+def test_saved_versions_score_independently(spark, sf_dir):
+    from ridgeline.plans import housing
+
+    scored = housing.score_model_versions(spark, sf_dir).collect()
+    frame = housing.model_frame(spark, sf_dir)
+    first = housing.train_price_model(frame, *housing.DEFAULT_RUNS[0])
+    direct = {r.listing_id: r.prediction for r in first.transform(frame).collect()}
+    assert len(scored) == len(direct)
+    assert all(r.prediction_v1 == pytest.approx(direct[r.listing_id], rel=1e-9) for r in scored)
+    assert any(abs(r.prediction_v1 - r.prediction_v2) > 1e-6 for r in scored)
