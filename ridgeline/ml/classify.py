@@ -10,6 +10,9 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -131,9 +134,6 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
     original scale) lets a cheap approximate fit seed the iterations, which
     then only polish it.
     """
-    import numpy as np
-    import pandas as pd
-
     feats = list(features)
     k = len(feats)
     rows = df.where(F.col(label).isNotNull())

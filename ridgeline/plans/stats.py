@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import describe, evaluation, features, inference, splits
-from ridgeline.operators.ranking import join_null_safe
+from ridgeline.operators.ranking import exact_quantiles, join_null_safe
 from ridgeline.plans.tracker import (LIFESTYLES, MEASURES, SEDENTARY, TYPED_COLUMNS,
                                      TYPED_METRICS_SQL, build_profiles, metric_means,
                                      read_raw_metrics, read_users, split_users, typed_metrics,
@@ -509,8 +509,6 @@ def iqr_by_group(spark: SparkSession, data_dir: str, measure: str = "steps") ->
     """Exact first and third quartiles of one daily measure per lifestyle, and their difference."""
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
-    from ridgeline.operators.ranking import exact_quantiles
-
     typed = typed_metrics(spark, data_dir).select(
         "lifestyle", F.col(measure).cast("double").alias("value"))
     q = exact_quantiles(typed, ["lifestyle"], "value", {"q1": 0.25, "q3": 0.75})
