@@ -31,6 +31,7 @@ DEFAULT_RUNS = [(0.0, 0.1, 100), (0.5, 0.1, 100)]
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw house listings."""
     return read_dataset(spark, data_dir, LISTINGS)
 
 
@@ -92,6 +93,7 @@ FROM s"""
 
 def split_listings(df: DataFrame, weights: Sequence[float] = SPLIT_WEIGHTS,
                    seed: int = SPLIT_SEED) -> DataFrame:
+    """Listings labelled train/test by the seeded weighted split."""
     return splits.weighted_split(df, ["listing_id"], weights, seed)
 
 

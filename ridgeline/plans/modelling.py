@@ -55,6 +55,7 @@ def linear_regression_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_with_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device profiles with their user's side of the persisted split."""
     sides = split_users(spark, data_dir).select("device_id", "split")
     return build_profiles(spark, data_dir).join(sides, "device_id")
 
@@ -75,6 +76,7 @@ def model_generalization_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- logistic
 
 def sedentary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles with a known lifestyle and complete features, y = 1 for sedentary."""
     prof = build_profiles(spark, data_dir).where(F.col("lifestyle").isNotNull())
     for f in PROFILE_FEATURES:
         prof = prof.where(F.col(f).isNotNull())

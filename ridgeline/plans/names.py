@@ -16,6 +16,7 @@ DEFAULT_YEAR = "2014"
 
 
 def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw baby-name counts."""
     return read_dataset(spark, data_dir, NAMES)
 
 

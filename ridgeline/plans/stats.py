@@ -76,6 +76,7 @@ FROM daily_metrics GROUP BY lifestyle"""
 
 
 def train_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users on the training side of the persisted split."""
     return split_users(spark, data_dir).where(F.col("split") == "train")
 
 
@@ -171,6 +172,7 @@ FROM top"""
 # --------------------------------------------------------- probabilities
 
 def sedentary_rate(users: DataFrame) -> DataFrame:
+    """One row: the share of sedentary users among users with a known lifestyle."""
     return inference.bernoulli_rate(users, F.col("lifestyle") == SEDENTARY,
                                     F.col("lifestyle").isNotNull())
 

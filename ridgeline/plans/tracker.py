@@ -39,10 +39,12 @@ DEFAULT_NAMESPACE = "tracker"
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw users table, one row per device."""
     return read_dataset(spark, data_dir, USERS)
 
 
 def read_raw_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw daily-metrics table, measures still as CSV text."""
     return read_dataset(spark, data_dir, METRICS)
 
 
@@ -249,6 +251,7 @@ def device_metric_means(typed: DataFrame) -> DataFrame:
 
 
 def metric_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device, per-lifestyle means computed from the data folder (not stored)."""
     return device_metric_means(typed_metrics(spark, data_dir))
 
 
@@ -282,6 +285,7 @@ def user_split(users: DataFrame, seed: int = SPLIT_SEED,
 
 
 def split_users(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Users labelled train/test by the seeded exact split (not stored)."""
     return user_split(read_users(spark, data_dir), seed)
 
 
