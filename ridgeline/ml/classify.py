@@ -126,9 +126,9 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
     """Binomial logistic regression minimising sum(log-loss) + ||w||² / (2C), exactly.
 
     Newton's method on standardised features: every iteration is one pass in
-    which each partition sums its loss, gradient and Hessian terms with NumPy
-    and Spark adds the per-partition sums, so the rows never leave the
-    executors and convergence is quadratic. The intercept is unpenalised;
+    which each partition sums its loss, gradient and Hessian terms with NumPy;
+    only those per-partition sums (a few dozen numbers each) reach the Spark
+    driver, the rows never leave the executors, and convergence is quadratic. The intercept is unpenalised;
     the penalty is on the original feature scale. Steps that raise the
     objective are halved. ``start`` (intercept and coefficients on the
     original scale) lets a cheap approximate fit seed the iterations, which
@@ -181,13 +181,16 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
                     total += np.r_[loss, grad, hess[upper]]
                 yield pd.DataFrame([total], columns=names)
 
-            got = rows.mapInPandas(partial, schema).agg(
-                *[F.sum(c).alias(c) for c in names]).first()
-            g = np.array([got[f"g{a}"] for a in range(k + 1)]) + pen * beta
+            # One row of partial sums per partition (as in Spark ML's tree
+            # aggregation): the Spark driver adds a bounded number of small rows.
+            parts = rows.mapInPandas(partial, schema).collect()
+            total = np.sum([list(r) for r in parts], axis=0) if parts else np.zeros(len(names))
+            loss = total[0]
+            g = total[1:k + 2] + pen * beta
             h = np.zeros((k + 1, k + 1))
-            h[upper] = [got[f"h{a}_{b}"] for a in range(k + 1) for b in range(a, k + 1)]
+            h[upper] = total[k + 2:]
             h = h + np.triu(h, 1).T + np.diag(pen)
-            return got["loss"] + 0.5 * float(pen @ (beta * beta)), g, h
+            return loss + 0.5 * float(pen @ (beta * beta)), g, h
 
         beta = np.zeros(k + 1)
         if start is not None:
