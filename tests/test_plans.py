@@ -40,3 +40,20 @@ def test_no_python_in_row_level_stages(spark, small_dir):
                stats.confusion_matrix(spark, small_dir)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_device_is_combined_before_the_shuffle(spark):
+    # Made-up rows: one device holds a third of them.
+    users = spark.createDataFrame([(f"d{i}", "Athlete") for i in range(30)],
+                                  "device_id string, lifestyle string")
+    rows = [("d0", "2021-01-01", "60", "120", "22", "40", "30", "Athlete", "9000")] * 600
+    rows += [(f"d{i % 30}", "2021-01-02", "61", "121", "23", "41", "31", "Athlete", "8000")
+             for i in range(1200)]
+    raw = spark.createDataFrame(rows, "device_id string, dte string, resting_heartrate string, "
+                                      "active_heartrate string, bmi string, vo2 string, "
+                                      "workout_minutes string, lifestyle string, steps string")
+    profiles = tracker.device_profiles(users, tracker.type_metrics(raw))
+    plan = _plan(profiles)
+    assert "partial_avg" in plan
+    hot = [r for r in profiles.collect() if r.device_id == "d0"][0]
+    assert hot.mean_steps == (600 * 9000 + 40 * 8000) / 640
