@@ -81,3 +81,31 @@ def test_year_parameter(spark, small_dir):
     assert names.baby_names_for_year(spark, small_dir, "1800").count() == 0
     with pytest.raises(ValueError):
         names.baby_names_for_year(spark, small_dir, "twenty")
+
+
+@pytest.mark.parametrize("labels", [("Athlete", "Sedentary"), ("Weight Trainer",)])
+def test_confusion_matrix_with_other_labels(spark, sf_dir, labels):
+    assert_frame_matches_sql(stats.confusion_matrix(spark, sf_dir, labels), sf_dir,
+                             stats.confusion_matrix_sql(labels))
+
+
+@pytest.mark.parametrize("measure", ["steps", "bmi", "workout_minutes"])
+def test_frequency_table_for_other_measures(spark, odd_dir, measure):
+    assert_frame_matches_sql(stats.frequency_table(spark, odd_dir, measure), odd_dir,
+                             stats.frequency_table_sql(measure))
+
+
+@pytest.mark.parametrize("measure", ["resting_heartrate", "vo2"])
+def test_iqr_for_other_measures(spark, odd_dir, measure):
+    assert_frame_matches_sql(stats.iqr_by_group(spark, odd_dir, measure), odd_dir,
+                             stats.iqr_by_group_sql(measure), rel=1e-9)
+
+
+def test_names_for_another_year(spark, sf_dir):
+    assert_frame_matches_sql(names.baby_names_for_year(spark, sf_dir, "2019"), sf_dir,
+                             names.baby_names_for_year_sql("2019"))
+
+
+def test_replicate_rows_other_count(spark, odd_dir):
+    assert_frame_matches_sql(taxi.replicate_rows(spark, odd_dir, 3), odd_dir,
+                             taxi.replicate_rows_sql(3))
