@@ -274,8 +274,12 @@ FREQUENCY_TABLE_SQL = frequency_table_sql()
 
 
 def approx_percentiles_by_lifestyle(spark: SparkSession, data_dir: str,
-                                    accuracy: int = 10000) -> DataFrame:
-    """Sketch-based quartiles of each measure per lifestyle (rank error at most n / accuracy)."""
+                                    accuracy: int = 1000) -> DataFrame:
+    """Sketch-based quartiles of each measure per lifestyle (rank error at most n / accuracy).
+
+    The default keeps the rank error at 0.1% of n, ten times inside a 1%
+    tolerance, with sketches a tenth the size of Spark's default.
+    """
     return describe.approx_quartiles_long(typed_long(spark, data_dir), ["lifestyle", "measure"],
                                           "value", accuracy)
 
