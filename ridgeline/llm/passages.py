@@ -9,6 +9,7 @@ themselves are compared, which gives the exact ends of every maximal repeat.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,9 +77,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A passage is ``window`` consecutive words; earlier means a smaller ``doc_id``,
     which has to be unique. All are judged on the given texts. Returns doc_id,
-    n_words, n_removed, the kept words joined by single spaces (``kept``) and their
-    digest (``kept_sha256``). Null and empty texts have no words. Of equal texts the
-    first document's stays as it is, and the others go if they hold a passage.
+    n_words, ``removed`` (an array of (start, end) in words) and ``kept_sha256``, the
+    digest of the kept words joined by single spaces. Null and empty texts have no
+    words. Of equal texts all but the first go, if they hold a passage.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     # Copies of a whole text are settled by its digest, so that windows are compared
@@ -94,11 +95,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch in batches:
             ids, texts, copy, known = batch.columns
             n = np.zeros(len(ids), np.int64)
-            out = [("removed", b"")] * len(ids)
+            copied = np.zeros(len(ids), bool)
+            kept = [b""] * len(ids)
             spans: list[np.ndarray | None] = [None] * len(ids)
             for row, data, start, end, hashed in _texts_of_words(texts):
                 n[row] = len(start)
                 if copy[row].as_py() and len(start) >= window:
+                    copied[row] = True
                     continue
                 at = np.flatnonzero(np.isin(_anchors_of(hashed, window),
                                             known[row].values.to_numpy())) \
@@ -106,16 +109,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 if len(at):
                     spans[row] = at[np.flatnonzero(np.diff(at, prepend=-2) != 1)], \
                         at[np.flatnonzero(np.diff(at, append=-2) != 1)] + 1
-                out[row] = ("kept", kept_text(data, start, end, np.ones(len(start), bool)))
+                kept[row] = kept_text(data, start, end, np.ones(len(start), bool))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n), pa.array([x.decode() for _, x in out], pa.string()),
-                 pa.array([0 if how == "kept" else k for (how, _), k in zip(out, n)], pa.int64()),
+                [ids, pa.array(n), pa.array(copied),
+                 pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
+                 pa.array([None if s is None else x.decode() for s, x in zip(spans, kept)], pa.string()),
                  pa.array([None if s is None else s[0] for s in spans], pa.list_(pa.int32())),
                  pa.array([None if s is None else s[1] for s in spans], pa.list_(pa.int32()))],
-                names=["doc_id", "n_words", "text", "n_removed", "starts", "stops"])
+                names=["doc_id", "n_words", "copied", "kept_sha256", "text", "starts", "stops"])
 
     texts = stored(marked.select("doc_id", "text", "copy", "anchors").mapInArrow(
-        stretch, "doc_id long, n_words long, text string, n_removed long, "
+        stretch, "doc_id long, n_words long, copied boolean, kept_sha256 string, text string, "
                  "starts array<int>, stops array<int>"), "passages")
 
     def windows(batches):
@@ -139,26 +143,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            ids, n, texts, removed, places = batch.columns
-            removed, out = removed.to_numpy().copy(), texts.to_pylist()
+            ids, n, copied, digests, texts, places = batch.columns
+            digests = digests.to_pylist()
+            removed = [[(0, k)] if c else [] for k, c in zip(n.to_pylist(), copied.to_pylist())]
             for row, data, start, end, _ in _texts_of_words(texts):
                 if places[row].is_valid:
                     at = places[row].values.to_numpy()
                     edges = np.bincount(at, minlength=len(start) + 1) \
                         - np.bincount(at + window, minlength=len(start) + 1)
-                    kept = np.cumsum(edges)[:-1] == 0
-                    removed[row] = len(start) - kept.sum()
-                    out[row] = kept_text(data, start, end, kept).decode()
+                    gone = np.cumsum(edges)[:-1] > 0
+                    digests[row] = hashlib.sha256(kept_text(data, start, end, ~gone)).hexdigest()
+                    cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+                    removed[row] = list(zip(cuts[::2], cuts[1::2]))
             yield pa.RecordBatch.from_arrays(
-                [ids, n, pa.array(removed), pa.array(out, pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"])
+                [ids, n, pa.array([[{"start": a, "end": b} for a, b in r] for r in removed],
+                                  pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(digests, pa.string())], names=["doc_id", "n_words", "removed", "kept_sha256"])
 
-    return (texts.select("doc_id", "n_words", "text", "n_removed").join(repeats, "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
-            .withColumn("kept_sha256", F.sha2("kept", 256)))
+    return (texts.drop("starts", "stops").join(repeats, "doc_id", "left").mapInArrow(
+        cut, "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept_sha256 string"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of 50 words from earlier documents."""
     found = remove_repeated_passages(read_dataset(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", size.alias("n_removed"), "kept_sha256")
