@@ -6,7 +6,8 @@ aggregated over partitions); only model parameters reach the Spark driver.
 
 from __future__ import annotations
 
-import time
+import threading
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -93,17 +94,30 @@ def search_classifiers(train: DataFrame, valid: DataFrame, label: str,
                        timeout_seconds: float = 300.0):
     """Fit candidates on ``train``, score accuracy on ``valid``, within a trial and time budget.
 
-    Returns (leaderboard rows, best fitted model). Training data is cached
-    for the duration of the search and released afterwards.
+    Returns (leaderboard rows, best fitted model). A trial that still runs at the
+    time limit is cancelled and left out. Training data is cached for the duration
+    of the search and released afterwards.
     """
+    context, tag = train.sparkSession.sparkContext, f"search-{uuid.uuid4().hex}"
+    late = threading.Event()
+
+    def stop() -> None:
+        late.set()
+        while not finished.wait(0.2):  # a fit runs many jobs, one after the other
+            context.cancelJobsWithTag(tag)
+
+    finished = threading.Event()
+    timer = threading.Timer(timeout_seconds, stop)
+    timer.daemon = True
+    context.addJobTag(tag)
+    timer.start()
     train = train.cache()
     valid = valid.cache()
+    board, best, best_acc = [], None, None
     try:
         n = train.count()
-        start = time.monotonic()
-        board, best, best_acc = [], None, None
         for i, cand in enumerate(candidate_grid(label, n)[:max_trials], start=1):
-            if time.monotonic() - start > timeout_seconds:
+            if late.is_set():
                 break
             model = Pipeline(stages=[assembler(features), *cand.build()]).fit(train)
             acc = (model.transform(valid)
@@ -115,7 +129,14 @@ def search_classifiers(train: DataFrame, valid: DataFrame, label: str,
             if acc is not None and (best_acc is None or acc > best_acc):
                 best, best_acc = model, acc
         return board, best
+    except Exception:
+        if not late.is_set():
+            raise
+        return board, best
     finally:
+        finished.set()
+        timer.cancel()
+        context.removeJobTag(tag)
         train.unpersist()
         valid.unpersist()
 

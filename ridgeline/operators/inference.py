@@ -72,12 +72,21 @@ def welch_from_summary(summary: DataFrame, alpha: float = 0.05,
     return out.withColumn("reject", F.when(valid, F.col("p_value") < F.lit(alpha)))
 
 
-def side_summaries(long_df: DataFrame, group_cols: Sequence[str], side_col: str,
-                   value_col: str = "value") -> DataFrame:
-    """n, mean and sample variance of non-null values per (groups..., side)."""
-    v = F.col(value_col)
-    return (long_df.where(v.isNotNull()).groupBy(*group_cols, side_col)
-            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")))
+def side_summaries(rows: DataFrame, measures: Sequence[str], side_col: str) -> DataFrame:
+    """n, mean and sample variance of each measure's non-null values, per measure and side.
+
+    All measures are summarised side by side in one aggregation; only its few
+    result rows are turned into one row per measure. A side without any value of
+    a measure has n = 0.
+    """
+    def summary(measure: str):
+        v = F.col(measure).cast("double")
+        return F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"),
+                        F.var_samp(v).alias("var")).alias(measure)
+
+    sides = rows.groupBy(side_col).agg(*map(summary, measures))
+    return sides.unpivot([side_col], list(measures), "measure", "s").select(
+        "measure", side_col, "s.n", "s.mean", "s.var")
 
 
 def welch_pairs(summaries: DataFrame, group_cols: Sequence[str], side_col: str,

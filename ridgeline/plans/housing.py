@@ -16,7 +16,7 @@ from ridgeline.ml import linear, tracking
 from ridgeline.operators import evaluation, features, splits
 from ridgeline.session import fresh_path
 from ridgeline.sinks.tables import write_csv as write_csv_files
-from ridgeline.sources.files import read_dataset
+from ridgeline.sources.files import NO_VALUE, read_dataset
 
 LISTINGS = "housing_listings"
 # Square feet per acre.
@@ -116,7 +116,7 @@ def write_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
     listings = read_listings(spark, data_dir)
     path = path or fresh_path(spark, "housing-csv")
     write_csv_files(listings, path, header=False, mode="overwrite")
-    return spark.read.schema(listings.schema).csv(path, header=False)
+    return spark.read.schema(listings.schema).csv(path, header=False, escape='"', nullValue=NO_VALUE)
 
 
 WRITE_CSV_SQL = """

@@ -20,7 +20,7 @@ from ridgeline.operators import evaluation, features, splits
 from ridgeline.plans.stats import PROFILES_SQL, sedentary_baseline_report
 from ridgeline.plans.tracker import (MEAN_FEATURES, PROFILE_FEATURES, SEDENTARY,
                                      build_profiles, metric_means, persist_user_split,
-                                     read_users, split_users)
+                                     read_users, split_users, typed_metrics)
 from ridgeline.session import fresh_path
 from ridgeline.sinks.tables import save_at_location
 
@@ -247,7 +247,9 @@ def predict_missing_lifestyle(spark: SparkSession, data_dir: str,
                               workspace: str | None = None) -> DataFrame:
     """Predict a lifestyle for every profiled user who reported none; store model and rows."""
     base = workspace or fresh_path(spark, "lifestyle-prediction")
-    prof = build_profiles(spark, data_dir)
+    # Stored once, as labels, fitting passes and scoring all read the profiles.
+    build_profiles(spark, data_dir).write.parquet(f"{base}/profiles")
+    prof = spark.read.parquet(f"{base}/profiles")
     for f in PROFILE_FEATURES:
         prof = prof.where(F.col(f).isNotNull())
     codes = features.label_codes(prof, "lifestyle", "_code")
@@ -277,8 +279,9 @@ def lifestyle_classification_project(spark: SparkSession, data_dir: str,
     and records the run.
     """
     base = workspace or fresh_path(spark, "sedentary-project")
-    feats = save_at_location(metric_means(spark, data_dir), "sedentary_features",
-                             f"{base}/features").drop("lifestyle")
+    means = typed_metrics(spark, data_dir).groupBy("device_id").agg(
+        *[F.avg(f.removeprefix("avg_")).alias(f) for f in MEAN_FEATURES])
+    feats = save_at_location(means, "sedentary_features", f"{base}/features")
     users = persist_user_split(spark, data_dir, path=f"{base}/split")
     rows = feats.join(users.select("device_id", "lifestyle", "split"), "device_id").where(
         F.col("lifestyle").isNotNull())

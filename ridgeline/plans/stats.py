@@ -302,8 +302,8 @@ def steps_welch_t_test(spark: SparkSession, data_dir: str, side_1: str = "Athlet
 
 def welch_tests_all_pairs(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Welch's t-test for every pair of lifestyles on every measure."""
-    long = typed_long(spark, data_dir).where(F.col("lifestyle").isNotNull())
-    sums = inference.side_summaries(long, ["measure"], "lifestyle")
+    rows = typed_metrics(spark, data_dir).where(F.col("lifestyle").isNotNull())
+    sums = inference.side_summaries(rows, MEASURES, "lifestyle")
     return inference.welch_pairs(sums, ["measure"], "lifestyle", alpha).select(
         "measure", "lifestyle_1", "lifestyle_2", "n_1", "mean_1", "var_1", "n_2", "mean_2",
         "var_2", "t", "df", "p_value", "reject")
@@ -352,7 +352,7 @@ summary AS (
 
 WELCH_TESTS_ALL_PAIRS_SQL = "WITH " + TYPED_METRICS_SQL + ",\n" + _measures_long_sql() + """,
 sides AS (SELECT measure, lifestyle, count(value) AS n, avg(value) AS mean, var_samp(value) AS var
-          FROM long WHERE lifestyle IS NOT NULL AND value IS NOT NULL GROUP BY measure, lifestyle)""" \
+          FROM long WHERE lifestyle IS NOT NULL GROUP BY measure, lifestyle)""" \
     + ",\n" + _welch_sql("""
 summary AS (
   SELECT a.measure, a.lifestyle AS lifestyle_1, b.lifestyle AS lifestyle_2,

@@ -93,12 +93,20 @@ FROM typed"""
 
 # ---------------------------------------------------------------- ingest jobs
 
+def keep_old_rows(spark: SparkSession, name: str, overwrite: bool) -> None:
+    """Refuse to rebind a table name that holds rows, unless they are to be replaced."""
+    if not overwrite and spark.catalog.tableExists(name) and spark.table(name).take(1):
+        raise ValueError(f"table {name} already holds rows; pass overwrite=True to replace them")
+
+
 def ingest_users_table(spark: SparkSession, users: DataFrame, namespace: str, table: str,
                        path: str, overwrite: bool = False) -> DataFrame:
     """Store users as strings at ``path`` and register ``namespace.table`` on it.
 
-    Without ``overwrite``, writing where rows already exist fails and keeps them.
+    Without ``overwrite``, a name or path that holds rows already makes the load fail
+    before anything is written.
     """
+    keep_old_rows(spark, f"{namespace}.{table}", overwrite)
     create_namespace(spark, namespace)
     rows = users.select(*[F.col(c).cast("string").alias(c)
                           for c in ("device_id", "lifestyle", "country", "signup_dte")])
@@ -123,6 +131,7 @@ def ingest_metrics_table(spark: SparkSession, raw: DataFrame, namespace: str, ta
     ``overwrite`` replaces stored rows; otherwise existing rows make the write
     fail and stay. ``merge_schema`` lets the write widen the stored columns.
     """
+    keep_old_rows(spark, f"{namespace}.{table}", overwrite)
     create_namespace(spark, namespace)
     typed = type_metrics(raw)
     write_table(typed, path, mode="overwrite" if overwrite else "errorifexists",
@@ -139,6 +148,16 @@ def ingest_daily_metrics(spark: SparkSession, data_dir: str, namespace: str = DE
                                 overwrite, merge_schema)
 
 
+def reload_tracker_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table, loaded anew in place of an earlier load."""
+    return ingest_tracker_users(spark, data_dir, overwrite=True)
+
+
+def reload_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily-metrics table, loaded anew in place of an earlier load."""
+    return ingest_daily_metrics(spark, data_dir, overwrite=True)
+
+
 def csv_metric_columns() -> list[str]:
     """Columns of the daily-metrics CSV export, all read as text."""
     return ["device_id", "dte", *DOUBLE_MEASURES, "lifestyle", "steps"]

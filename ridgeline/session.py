@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,13 +45,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints written by the jobs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a local test
-    session) is a fresh local folder created and set as the checkpoint folder.
+    every executor can reach. Only a session with a local master may leave it
+    unset; it gets a fresh local folder, which is set as the checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="ridgeline-work-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set(CHECKPOINT_KEY, configured)
@@ -70,13 +74,6 @@ def fresh_name(prefix: str) -> str:
 _CREATED_PATHS: set[str] = set()
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = "/" + p[len("file:"):].lstrip("/")
-    return p
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,10 +82,21 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 def record_created(path: str) -> str:
     """Remember that this run created ``path``, so that it may remove it later."""
-    _CREATED_PATHS.add(_normalise(path))
+    _CREATED_PATHS.add(path)
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A location with its file system named, so that two spellings of it compare equal."""
+    fs, hpath = hadoop_fs(spark, path.rstrip("/"))
+    return fs.makeQualified(hpath).toString()
+
+
+def is_created(spark: SparkSession, path: str) -> bool:
+    """Whether this run created the location itself."""
+    return qualified(spark, path) in {qualified(spark, p) for p in _CREATED_PATHS}
+
+
 def path_has_files(spark: SparkSession, path: str) -> bool:
     """Whether a location (any Hadoop file system) still holds at least one file."""
     fs, hpath = hadoop_fs(spark, path)
@@ -103,10 +111,10 @@ def remove_created_path(spark: SparkSession, path: str) -> bool:
     Paths that come from arguments, settings or the data are never removed:
     the call raises instead.
     """
-    key = _normalise(path)
-    if key not in _CREATED_PATHS:
+    if not is_created(spark, path):
         raise PermissionError(f"refusing to remove {path!r}: not created by this run")
-    fs, hpath = hadoop_fs(spark, key)
+    fs, hpath = hadoop_fs(spark, path)
     removed = bool(fs.delete(hpath, True))
-    _CREATED_PATHS.discard(key)
+    same = {p for p in _CREATED_PATHS if qualified(spark, p) == qualified(spark, path)}
+    _CREATED_PATHS.difference_update(same)
     return removed

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgeline.session import fresh_path, path_has_files, remove_created_path
+from ridgeline.session import fresh_path, is_created, path_has_files, remove_created_path
+from ridgeline.sources.files import NO_VALUE
 
 WRITE_MODES = ("overwrite", "errorifexists", "append", "ignore")
 
@@ -137,7 +138,7 @@ def drop_table(spark: SparkSession, name: str, remove_files: bool = False) -> No
 
     A managed table's files go with it (Spark's rule). For an external table,
     ``remove_files`` also deletes its location, but only a location this run
-    created itself; any other location is left in place and reported.
+    created itself; for any other location the call fails and drops nothing.
     """
     if not spark.catalog.tableExists(name):
         return
@@ -146,20 +147,28 @@ def drop_table(spark: SparkSession, name: str, remove_files: bool = False) -> No
     first = rows.first()
     if first is not None:
         location = first["data_type"]
+    if remove_files and location and path_has_files(spark, location) \
+            and not is_created(spark, location):
+        raise PermissionError(f"refusing to remove {location!r}: not created by this run")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if remove_files and location:
-        spark.catalog.clearCache()
         if path_has_files(spark, location):
             remove_created_path(spark, location)
+        spark.catalog.refreshByPath(location)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
-    """Comma-separated export; NULLs become empty fields; quotes where needed."""
+    """Comma-separated export; NULLs become empty fields, empty texts quoted ones.
+
+    Read with the null marker ``NO_VALUE``, such files give back the exact texts.
+    """
     (df.write.mode(mode)
      .option("header", str(header).lower())
      .option("nullValue", "")
      .option("emptyValue", '""')
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
@@ -167,5 +176,5 @@ def register_csv_table(spark: SparkSession, name: str, path: str, header: bool =
                        delimiter: str = ",", infer_schema: bool = True) -> DataFrame:
     """Define a catalog table over CSV files with the usual reader options."""
     options = {"header": str(header).lower(), "delimiter": delimiter,
-               "inferSchema": str(infer_schema).lower(), "multiLine": "true", "escape": '"'}
+               "inferSchema": str(infer_schema).lower(), "multiLine": "true", "escape": '"', "nullValue": NO_VALUE}
     return register_external(spark, name, path, fmt="csv", options=options)

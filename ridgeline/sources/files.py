@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+#: Marks nulls in CSV files by a character that no text has, so that an unquoted empty
+#: field is null and a quoted one the empty text.
+NO_VALUE = "\u0001"
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder; filters and projections reach the scan."""
@@ -26,7 +30,7 @@ def read_csv_raw(spark: SparkSession, path: str, header: bool = True,
     split across many tasks.
     """
     return spark.read.csv(path, header=header, sep=delimiter, inferSchema=False,
-                          multiLine=multi_line, escape='"')
+                          multiLine=multi_line, escape='"', nullValue=NO_VALUE)
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, Column],
@@ -44,7 +48,7 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
                       delimiter: str = ",", multi_line: bool = False) -> DataFrame:
     """A headed CSV with column types inferred from the values (one extra pass)."""
     return spark.read.csv(path, header=header, sep=delimiter, inferSchema=True,
-                          multiLine=multi_line, escape='"')
+                          multiLine=multi_line, escape='"', nullValue=NO_VALUE)
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
