@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
@@ -124,40 +124,56 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
                     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
     index = (sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
              .select("doc_id", "n", F.explode("keys").alias("key")))
-    ends = (index.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last"))
-    met = stored(index.join(ends, "key"), "met")
-    close = F.least("n", "m") * least.denominator >= F.greatest("n", "m") * least.numerator
-
-    sizes = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("m"))
-    pairs = (met.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"), "n")
-             .union(met.where("doc_id != last").select("doc_id", "last", "n")).distinct()
-             .join(sizes, "b").where(close).select("a", "b"))
-    wanted = met.select("doc_id").distinct()
+    several = (index.groupBy("key").agg(F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
+               .where("c < d").select("key"))
+    met = stored(index.join(several, "key"), "met")
     members = stored(map_texts(
-        docs.join(wanted, "doc_id"), lambda column: [_packed(column, ngram)], "own binary",
-        ["doc_id"]).select("row.doc_id", "own"), "sets")
-    links = stored(_verified(pairs, members, least).union(copies), "links")
-    found = components(links)
-
-    # What is left: documents under one key that are still in different groups.
-    placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n", "first", "last", F.coalesce("component", "doc_id").alias("component"))
+        docs.join(met.select("doc_id").distinct(), "doc_id"), lambda column: [_packed(column, ngram)],
+        "own binary", ["doc_id"]).select("row.doc_id", "own"), "sets")
+
+    links, placed = copies, met.withColumn("component", F.col("doc_id"))
+    for choose in (_partners, _partners, _all_apart):
+        new = stored(_verified(choose(placed, least), members, least), "links")
+        links = links.union(new)
+        found = components(links)
+        placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+    return (sets.select("doc_id", F.col("n").alias("n_shingles"))
+            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _close(n: str, m: str, least: Fraction) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
+
+
+def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
+    """For each document at most two of other groups that it meets under some key.
+
+    This settles most of a large group of near duplicates with few comparisons.
+    """
+    member = F.struct("component", "doc_id", "n")
+    ends = (placed.groupBy("key").agg(F.min(member).alias("lo"), F.max(member).alias("hi"))
+            .where("lo.component < hi.component"))
+    met = placed.join(ends, "key")
+    chosen = [F.when((F.col(f"{end}.component") != F.col("component")) & _close(f"{end}.n", "n", least),
+                     F.col(f"{end}.doc_id")) for end in ("lo", "hi")]
+    return (met.groupBy(F.col("doc_id").alias("a")).agg(
+        F.array_compact(F.array_distinct(F.array(F.min(chosen[0]), F.max(chosen[1])))).alias("x"))
+        .select("a", F.explode("x").alias("b")))
+
+
+def _all_apart(placed: DataFrame, least: Fraction) -> DataFrame:
+    """All pairs of documents that meet under a key and are still in different groups."""
     mixed = (placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
              .where("c < d").select("key"))
     placed = stored(placed.join(mixed, "key"), "apart")
     other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"),
                           F.col("component").alias("other"))
-    rest = (placed.join(other, "key").where(
-        (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other")) & close
-        & (F.col("doc_id") != F.col("first")) & (F.col("b") != F.col("last")))
-        .select(F.col("doc_id").alias("a"), "b").distinct())
-    more = stored(_verified(rest, members, least), "links")
-    if more.take(1):
-        found = components(links.union(more))
-    return (sets.select("doc_id", F.col("n").alias("n_shingles"))
-            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    return placed.join(other, "key").where(
+        (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other"))
+        & _close("n", "m", least)).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def _packed(column, ngram: int) -> list[bytes]:
