@@ -1,7 +1,7 @@
 """Near-duplicate documents by an exact Jaccard join on word n-grams.
 
 If two sets are similar enough, then in any common order of the tokens their
-prefixes share at least two tokens. Rare n-grams come first in the order and are
+prefixes, extended by a few tokens, share at least ``SHARED`` of them. Rare n-grams come first in the order and are
 indexed singly. N-grams that occur in many documents say little alone, so they are
 indexed in combinations of two. Documents that meet under a key are then compared
 set by set. Only the groups of linked documents are wanted, so the members of a key
@@ -28,6 +28,9 @@ LOWER[65:91] += 32
 #: An n-gram is frequent if this share of the documents has it. There can't be more of
 #: them than the mean number of n-grams in a document divided by the share.
 FREQUENT_SHARE = 0.001
+#: So many tokens of the extended prefixes are common to similar sets. Documents that
+#: share fewer with all others together need no comparison.
+SHARED = 4
 #: Documents whose prefix is longer index frequent n-grams singly: so many are telling.
 PAIRED_PREFIX = 22
 COUNTED_TOGETHER = 1 << 22
@@ -75,20 +78,25 @@ def frequent_ngrams(docs: DataFrame, ngram: int) -> np.ndarray:
     return np.sort(found["ngram"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_keys(own: np.ndarray, frequent: np.ndarray, least: Fraction) -> np.ndarray:
-    """The keys under which a set is indexed; sets that are similar enough share one."""
+def index_keys(own: np.ndarray, frequent: np.ndarray, least: Fraction) -> tuple[np.ndarray, int]:
+    """The keys under which a set is indexed, and how many of them others must have too.
+
+    Sets that are similar enough share at least one key, and ``SHARED`` tokens of
+    their prefixes (all, if they are smaller). Frequent tokens count as shared.
+    """
     often = np.isin(own, frequent, assume_unique=True)
-    prefix = len(own) - -(-least.numerator * len(own) // least.denominator) + 2
+    overlap = -(-least.numerator * len(own) // least.denominator)
+    prefix = len(own) - overlap + SHARED
     rare, common = own[~often][:prefix], own[often]
     common = common[:max(prefix - len(rare), 0)]
     keys = [rare]
     # Sizes in between are indexed both ways, as similar sets can lie on either side.
     if prefix > PAIRED_PREFIX:
         keys.append(common)
-    if least * (prefix - 2) <= PAIRED_PREFIX - 1:
+    if least * (prefix - SHARED) <= PAIRED_PREFIX - SHARED + 1:
         a, b = np.triu_indices(len(common), 1)
         keys.append(mix(common[a] * np.uint64(3) + common[b]))
-    return np.concatenate(keys)
+    return np.concatenate(keys), max(min(SHARED, overlap) - len(common), 1)
 
 
 def linked_documents(docs: DataFrame, ngram: int = 5,
@@ -105,35 +113,40 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
 
     def summarise(column):
         n = np.zeros(len(column), np.int64)
-        one, two, keys = n.copy(), n.copy(), [np.zeros(0, np.int64)] * len(column)
+        one, two, need = n.copy(), n.copy(), n.copy()
+        keys = [np.zeros(0, np.int64)] * len(column)
         for row, own in ngram_sets(column, ngram):
             n[row] = len(own)
             one[row], two[row] = (int(x) for x in np.array(
                 [own.sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()]).view(np.int64))
-            keys[row] = index_keys(own, shared.value, least).view(np.int64)
+            found, need[row] = index_keys(own, shared.value, least)
+            keys[row] = found.view(np.int64)
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        return [n, one, two, pa.ListArray.from_arrays(
+        return [n, one, two, need, pa.ListArray.from_arrays(
             pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))]
 
-    sets = stored(map_texts(docs, summarise, "n long, one long, two long, keys array<long>",
-                            ["doc_id"]).select("row.doc_id", "n", "one", "two", "keys"), "ngrams")
+    sets = stored(map_texts(docs, summarise, "n long, one long, two long, need long, keys array<long>",
+                            ["doc_id"]).select("row.doc_id", "n", "one", "two", "need", "keys"), "ngrams")
     # Equal sets are linked without a comparison; their first document stands for them.
     equal = (sets.where("n > 0").groupBy("n", "one", "two")
              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"))
     copies = stored(sets.join(equal, ["n", "one", "two"]).where("doc_id > first")
                     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
     index = (sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
-             .select("doc_id", "n", F.explode("keys").alias("key")))
+             .select("doc_id", "n", "need", F.explode("keys").alias("key")))
     several = (index.groupBy("key").agg(F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
                .where("c < d").select("key"))
-    met = stored(index.join(several, "key"), "met")
+    prefixes = stored(index.join(several, "key").groupBy("doc_id", "n", "need")
+                      .agg(F.collect_list("key").alias("keys"))
+                      .where(F.size("keys") >= F.col("need")), "met")
+    met = prefixes.select("doc_id", "n", F.explode("keys").alias("key"))
     members = stored(map_texts(
-        docs.join(met.select("doc_id").distinct(), "doc_id"), lambda column: [_packed(column, ngram)],
+        docs.join(prefixes.select("doc_id"), "doc_id"), lambda column: [_packed(column, ngram)],
         "own binary", ["doc_id"]).select("row.doc_id", "own"), "sets")
 
     links, placed = copies, met.withColumn("component", F.col("doc_id"))
     for choose in (_partners, _partners, _all_apart):
-        new = stored(_verified(choose(placed, least), members, least), "links")
+        new = stored(_verified(choose(placed, least), prefixes, members, least), "links")
         links = links.union(new)
         found = components(links)
         placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -183,8 +196,17 @@ def _packed(column, ngram: int) -> list[bytes]:
     return out
 
 
-def _verified(pairs: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose sets are similar enough, as (a, b)."""
+def _verified(pairs: DataFrame, prefixes: DataFrame, members: DataFrame,
+              least: Fraction) -> DataFrame:
+    """The pairs whose sets are similar enough, as (a, b).
+
+    Most chance meetings share too few keys, which the short prefixes show already.
+    """
+    pairs = (pairs.join(prefixes.select(F.col("doc_id").alias("a"), "need", F.col("keys").alias("x")), "a")
+             .join(prefixes.select(F.col("doc_id").alias("b"), F.col("keys").alias("y")), "b")
+             .where(F.size(F.array_intersect("x", "y")) >= F.col("need")).select("a", "b"))
+    pairs = stored(pairs, "pairs")
+
     def compare(batches):
         for batch in batches:
             one, two = batch.column(2), batch.column(3)
