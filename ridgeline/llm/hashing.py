@@ -63,11 +63,6 @@ def text_bytes(column, i: int) -> np.ndarray:
     return np.frombuffer(value, np.uint8) if value is not None else np.zeros(0, np.uint8)
 
 
-def lower_ascii(data: np.ndarray) -> np.ndarray:
-    """A-Z lower-cased; all other bytes as they are."""
-    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-
-
 def _word_edges(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word; ``cuts`` are places where a word ends in any case."""
     inside = np.zeros(len(data) + 1, bool)
@@ -128,15 +123,3 @@ def sliding(values: np.ndarray, width: int, best=np.minimum) -> np.ndarray:
         out = best(out[:-step], out[step:])
         have += step
     return out
-
-
-def anchors(values: np.ndarray, width: int) -> np.ndarray:
-    """Positions holding the minimum of some window of ``width`` values (winnowing).
-
-    Equal windows choose the same positions, and every window holds one.
-    """
-    low = sliding(values, width)
-    if not len(low):
-        return np.zeros(0, np.int64)
-    pad = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(sliding(np.concatenate([pad, low, pad]), width, np.maximum) == values)
