@@ -1,12 +1,14 @@
 """Near-duplicate documents by an exact Jaccard join on word n-grams.
 
 If two sets are similar enough, then in any common order of the tokens their
-prefixes, extended by a few tokens, share at least ``SHARED`` of them. Rare n-grams come first in the order and are
-indexed singly. N-grams that occur in many documents say little alone, so they are
-indexed in combinations of two. Documents that meet under a key are then compared
-set by set. Only the groups of linked documents are wanted, so the members of a key
-are held against two of them first, and against each other only where that leaves
-them in different groups.
+prefixes, extended by a few tokens, share at least ``SHARED`` of them. Rare n-grams
+come first in the order and are indexed singly. N-grams that occur in many documents
+say little alone, so they are dealt into classes and indexed in combinations of two of
+a class: there is one class less than shared tokens, so two of those fall together.
+Documents that meet under a key are then compared set by set, unless the n-grams that
+no other document has already make them too different. Only the groups of linked
+documents are wanted, so the members of a key are held against two of them first, and
+against each other only where that leaves them in different groups.
 """
 
 from __future__ import annotations
@@ -78,25 +80,35 @@ def frequent_ngrams(docs: DataFrame, ngram: int) -> np.ndarray:
     return np.sort(found["ngram"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_keys(own: np.ndarray, frequent: np.ndarray, least: Fraction) -> tuple[np.ndarray, int]:
-    """The keys under which a set is indexed, and how many of them others must have too.
+def index_keys(own: np.ndarray, frequent: np.ndarray,
+               least: Fraction) -> tuple[np.ndarray, int, int, bool]:
+    """The keys under which a set is indexed, and what they tell about it.
 
     Sets that are similar enough share at least one key, and ``SHARED`` tokens of
-    their prefixes (all, if they are smaller). Frequent tokens count as shared.
+    their prefixes (all, if they are smaller). Keys of rare tokens are even numbers,
+    all others odd. With them come the number of keys that a similar set must have too
+    (frequent tokens count as shared), the number of rare tokens among the keys, and
+    whether these are all rare tokens of the set.
     """
     often = np.isin(own, frequent, assume_unique=True)
     overlap = -(-least.numerator * len(own) // least.denominator)
     prefix = len(own) - overlap + SHARED
-    rare, common = own[~often][:prefix], own[often]
-    common = common[:max(prefix - len(rare), 0)]
-    keys = [rare]
+    rare, common = own[~often], own[often]
+    whole = len(rare) <= prefix
+    rare = rare[:prefix]
+    common = common[:prefix - len(rare)]
+    keys = [rare & ~np.uint64(1)]
+    # Different sets that are similar enough have at least so many tokens in common.
+    shared = SHARED if least == 1 else min(SHARED, -(-least // (1 - least)))
     # Sizes in between are indexed both ways, as similar sets can lie on either side.
-    if prefix > PAIRED_PREFIX:
-        keys.append(common)
-    if least * (prefix - SHARED) <= PAIRED_PREFIX - SHARED + 1:
-        a, b = np.triu_indices(len(common), 1)
-        keys.append(mix(common[a] * np.uint64(3) + common[b]))
-    return np.concatenate(keys), max(min(SHARED, overlap) - len(common), 1)
+    if prefix > PAIRED_PREFIX or shared < 2:
+        keys.append(common | np.uint64(1))
+    if least * (prefix - SHARED) <= PAIRED_PREFIX - SHARED + 1 and shared >= 2:
+        for k in range(shared - 1):
+            alike = common[common % np.uint64(shared - 1) == k]
+            a, b = np.triu_indices(len(alike), 1)
+            keys.append(mix(alike[a] * np.uint64(3) + alike[b]) | np.uint64(1))
+    return np.concatenate(keys), max(min(SHARED, overlap) - len(common), 1), len(rare), whole
 
 
 def linked_documents(docs: DataFrame, ngram: int = 5,
@@ -113,33 +125,37 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
 
     def summarise(column):
         n = np.zeros(len(column), np.int64)
-        one, two, need = n.copy(), n.copy(), n.copy()
+        one, two, need, rare, whole = (n.copy() for _ in range(5))
         keys = [np.zeros(0, np.int64)] * len(column)
         for row, own in ngram_sets(column, ngram):
             n[row] = len(own)
             one[row], two[row] = (int(x) for x in np.array(
                 [own.sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()]).view(np.int64))
-            found, need[row] = index_keys(own, shared.value, least)
+            found, need[row], rare[row], whole[row] = index_keys(own, shared.value, least)
             keys[row] = found.view(np.int64)
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        return [n, one, two, need, pa.ListArray.from_arrays(
+        return [n, one, two, need, rare, whole, pa.ListArray.from_arrays(
             pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))]
 
-    sets = stored(map_texts(docs, summarise, "n long, one long, two long, need long, keys array<long>",
-                            ["doc_id"]).select("row.doc_id", "n", "one", "two", "need", "keys"), "ngrams")
+    fields = "n long, one long, two long, need long, rare long, whole long, keys array<long>"
+    sets = stored(map_texts(docs, summarise, fields, ["doc_id"]).select("row.doc_id", "*").drop("row"),
+                  "ngrams")
     # Equal sets are linked without a comparison; their first document stands for them.
     equal = (sets.where("n > 0").groupBy("n", "one", "two")
              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"))
     copies = stored(sets.join(equal, ["n", "one", "two"]).where("doc_id > first")
                     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
     index = (sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
-             .select("doc_id", "n", "need", F.explode("keys").alias("key")))
+             .select("doc_id", F.explode("keys").alias("key")))
     several = (index.groupBy("key").agg(F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
                .where("c < d").select("key"))
-    prefixes = stored(index.join(several, "key").groupBy("doc_id", "n", "need")
-                      .agg(F.collect_list("key").alias("keys"))
-                      .where(F.size("keys") >= F.col("need")), "met")
-    met = prefixes.select("doc_id", "n", F.explode("keys").alias("key"))
+    # ``alone`` counts rare n-grams of the document that no other one is indexed by.
+    size = F.struct("n", (F.col("rare") - F.size(F.filter("keys", lambda key: key % 2 == 0))).alias("alone"),
+                    (F.col("whole") == 1).alias("whole"))
+    prefixes = stored(index.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+                      .join(sets.drop("keys"), "doc_id").where(F.size("keys") >= F.col("need"))
+                      .select("doc_id", "need", size.alias("size"), "keys"), "met")
+    met = prefixes.select("doc_id", "size", F.explode("keys").alias("key"))
     members = stored(map_texts(
         docs.join(prefixes.select("doc_id"), "doc_id"), lambda column: [_packed(column, ngram)],
         "own binary", ["doc_id"]).select("row.doc_id", "own"), "sets")
@@ -156,9 +172,16 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _close(n: str, m: str, least: Fraction) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
+def _close(x: str, y: str, least: Fraction) -> Column:
+    """Whether sets of these sizes can be similar enough.
+
+    If all rare n-grams of a set are indexed, it has none of those that the other has alone.
+    """
+    only_x = F.when(F.col(f"{y}.whole"), F.col(f"{x}.alone")).otherwise(0)
+    only_y = F.when(F.col(f"{x}.whole"), F.col(f"{y}.alone")).otherwise(0)
+    rest = F.col(f"{x}.n") - only_x, F.col(f"{y}.n") - only_y
+    return (F.least(*rest) * least.denominator
+            >= (F.greatest(*rest) + only_x + only_y) * least.numerator)
 
 
 def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
@@ -166,11 +189,11 @@ def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
 
     This settles most of a large group of near duplicates with few comparisons.
     """
-    member = F.struct("component", "doc_id", "n")
+    member = F.struct("component", "doc_id", "size")
     ends = (placed.groupBy("key").agg(F.min(member).alias("lo"), F.max(member).alias("hi"))
             .where("lo.component < hi.component"))
     met = placed.join(ends, "key")
-    chosen = [F.when((F.col(f"{end}.component") != F.col("component")) & _close(f"{end}.n", "n", least),
+    chosen = [F.when((F.col(f"{end}.component") != F.col("component")) & _close(f"{end}.size", "size", least),
                      F.col(f"{end}.doc_id")) for end in ("lo", "hi")]
     return (met.groupBy(F.col("doc_id").alias("a")).agg(
         F.array_compact(F.array_distinct(F.array(F.min(chosen[0]), F.max(chosen[1])))).alias("x"))
@@ -182,11 +205,11 @@ def _all_apart(placed: DataFrame, least: Fraction) -> DataFrame:
     mixed = (placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
              .where("c < d").select("key"))
     placed = stored(placed.join(mixed, "key"), "apart")
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"),
+    other = placed.select("key", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
                           F.col("component").alias("other"))
     return placed.join(other, "key").where(
         (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other"))
-        & _close("n", "m", least)).select(F.col("doc_id").alias("a"), "b").distinct()
+        & _close("size", "other_size", least)).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def _packed(column, ngram: int) -> list[bytes]:
