@@ -150,7 +150,7 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
     several = (index.groupBy("key").agg(F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
                .where("c < d").select("key"))
     # ``alone`` counts rare n-grams of the document that no other one is indexed by.
-    size = F.struct("n", (F.col("rare") - F.size(F.filter("keys", lambda key: key % 2 == 0))).alias("alone"),
+    size = F.struct("n", "rare", (F.col("rare") - F.size(F.filter("keys", lambda key: key % 2 == 0))).alias("alone"),
                     (F.col("whole") == 1).alias("whole"))
     prefixes = stored(index.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
                       .join(sets.drop("keys"), "doc_id").where(F.size("keys") >= F.col("need"))
@@ -173,12 +173,17 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
 
 
 def _close(x: str, y: str, least: Fraction) -> Column:
-    """Whether sets of these sizes can be similar enough.
+    """Whether sets of these sizes that meet under ``key`` can be similar enough.
 
     If all rare n-grams of a set are indexed, it has none of those that the other has alone.
+    Under the key of a frequent one it need only be held against sets with which it shares
+    no rare one, as it meets the others under that.
     """
-    only_x = F.when(F.col(f"{y}.whole"), F.col(f"{x}.alone")).otherwise(0)
-    only_y = F.when(F.col(f"{x}.whole"), F.col(f"{y}.alone")).otherwise(0)
+    def only(one: str, other: str) -> Column:
+        apart = F.when(F.col("key") % 2 == 0, F.col(f"{one}.alone")).otherwise(F.col(f"{one}.rare"))
+        return F.when(F.col(f"{other}.whole"), apart).otherwise(0)
+
+    only_x, only_y = only(x, y), only(y, x)
     rest = F.col(f"{x}.n") - only_x, F.col(f"{y}.n") - only_y
     return (F.least(*rest) * least.denominator
             >= (F.greatest(*rest) + only_x + only_y) * least.numerator)
