@@ -246,7 +246,9 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, members: DataFrame,
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     a = members.select(F.col("doc_id").alias("a"), F.col("own").alias("x"))
-    b = members.select(F.col("doc_id").alias("b"), F.col("own").alias("y"))
+    # Most sets are in no pair, so they are left out before whole sets are shuffled.
+    b = (members.select(F.col("doc_id").alias("b"), F.col("own").alias("y"))
+         .join(pairs.select("b").distinct(), "b", "left_semi"))
     return (pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y")
             .mapInArrow(compare, "a long, b long"))
 
