@@ -113,12 +113,10 @@ def fit_quality_model(labelled: DataFrame, sample_rows: int = 10_000) -> Quality
     labelled = labelled.where(F.col("quality").isNotNull())
     chosen = bounded_sample(labelled, labelled.count(), sample_rows, "doc_id")
     rows = _with_length(chosen, _vectors, "index array<int>, value array<float>",
-                        ["doc_id", "quality"]).toPandas()
-    order = np.argsort([r["doc_id"] for r in rows["row"]], kind="stable") if len(rows) else []
-    rows = rows.iloc[order]
-    return train([np.asarray(x, np.int64) for x in rows["index"]],
-                 [np.asarray(x, float) for x in rows["value"]],
-                 np.array([r["quality"] for r in rows["row"]], float))
+                        ["doc_id", "quality"]).select("row.*", "index", "value").toArrow()
+    rows = rows.sort_by("doc_id").combine_chunks()
+    index, value = ([x.values.to_numpy() for x in rows[name]] for name in ("index", "value"))
+    return train(index, value, rows["quality"].to_numpy().astype(float))
 
 
 def _with_length(docs: DataFrame, compute, fields: str, keep: list[str] | None) -> DataFrame:
