@@ -151,11 +151,10 @@ def test_multinomial_c1_accuracy_matches_exact_minimiser(spark):
     assert used == n and got == pytest.approx(want, abs=1e-12)
 
 
-@pytest.mark.parametrize("alpha,lam", [(0.0, 0.1), (0.5, 0.1)])
-def test_price_model_metrics_match_exact_minimiser(spark, sf_dir, alpha, lam):
+def _exact_price_metrics(frame, alpha, lam):
+    """Test RMSE, MAE and R² of the exact elastic-net minimiser on the training rows."""
     from ridgeline.plans import housing
 
-    frame = housing.model_frame(spark, sf_dir).toPandas()
     train, test = frame[frame.split == "train"], frame[frame.split == "test"]
     X = train[housing.MODEL_FEATURES].to_numpy(float)
     lo, hi = X.min(0), X.max(0)
@@ -166,12 +165,31 @@ def test_price_model_metrics_match_exact_minimiser(spark, sf_dir, alpha, lam):
     b0, w = _enet_exact(scale(X), train.price.to_numpy(float), lam, alpha)
     yt = test.price.to_numpy(float)
     pred = b0 + scale(test[housing.MODEL_FEATURES].to_numpy(float)) @ w
-    rmse = float(np.sqrt(np.mean((yt - pred) ** 2)))
-    r2 = float(1 - np.sum((yt - pred) ** 2) / np.sum((yt - yt.mean()) ** 2))
+    return {"rmse": float(np.sqrt(np.mean((yt - pred) ** 2))), "mae": float(np.mean(np.abs(yt - pred))),
+            "r2": float(1 - np.sum((yt - pred) ** 2) / np.sum((yt - yt.mean()) ** 2))}
+
+
+@pytest.mark.parametrize("alpha,lam", [(0.0, 0.1), (0.5, 0.1)])
+def test_price_model_metrics_match_exact_minimiser(spark, sf_dir, alpha, lam):
+    from ridgeline.plans import housing
+
+    frame = housing.model_frame(spark, sf_dir).toPandas()
+    want = _exact_price_metrics(frame, alpha, lam)
     got = housing.housing_price_model(spark, sf_dir, alpha, lam, 100).first()
-    assert got.n_train == len(train) and got.n_test == len(test)
-    assert got.rmse == pytest.approx(rmse, rel=1e-6)
-    assert got.r2 == pytest.approx(r2, rel=1e-6, abs=1e-9)
+    assert (got.n_train, got.n_test) == tuple((frame.split == side).sum() for side in ("train", "test"))
+    assert got.rmse == pytest.approx(want["rmse"], rel=1e-6)
+    assert got.r2 == pytest.approx(want["r2"], rel=1e-6, abs=1e-9)
+
+
+def test_training_runs_record_the_metrics_of_each_fit(spark, sf_dir):
+    from ridgeline.plans import housing
+
+    runs = housing.training_runs(spark, sf_dir).collect()
+    frame = housing.model_frame(spark, sf_dir).toPandas()
+    fits = {(float(r.params["elastic_net_param"]), float(r.params["reg_param"])): r.metrics for r in runs}
+    assert len(runs) == len(housing.DEFAULT_RUNS) and set(fits) == {run[:2] for run in housing.DEFAULT_RUNS}
+    for run, metrics in fits.items():
+        assert dict(metrics) == pytest.approx(_exact_price_metrics(frame, *run), rel=1e-6, abs=1e-9)
 
 
 def test_newton_from_a_start_point_reaches_the_same_minimiser(spark):
