@@ -173,11 +173,6 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
         sd = np.where(sd > 0, sd, 1.0)
         lam = 0.0 if c in (None, float("inf")) else 1.0 / float(c)
         pen = np.r_[0.0, lam / sd ** 2]
-        scaled = rows.select("_y", *[((F.col(f"_x{j}") - float(mu[j])) / float(sd[j]))
-                                     .alias(f"_u{j}") for j in range(k)]).cache()
-        rows.unpersist()
-        rows = scaled
-
         names = ["loss"] + [f"g{a}" for a in range(k + 1)] + [
             f"h{a}_{b}" for a in range(k + 1) for b in range(a, k + 1)]
         schema = ", ".join(f"{c} double" for c in names)
@@ -192,7 +187,8 @@ def newton_logistic(df: DataFrame, label: str, features: Sequence[str], c: float
                 for pdf in batches:
                     if pdf.empty:
                         continue
-                    x = np.c_[np.ones(len(pdf)), pdf[[f"_u{j}" for j in range(k)]].to_numpy()]
+                    scaled = (pdf[[f"_x{j}" for j in range(k)]].to_numpy() - mu) / sd
+                    x = np.c_[np.ones(len(pdf)), scaled]
                     y = pdf["_y"].to_numpy()
                     z = x @ coef
                     p = 0.5 * (1.0 + np.tanh(0.5 * z))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.hashing import HASH_HEX_DIGITS, seeded_hash, seeded_unit
+from ridgeline.session import work_dir
 
 _PREFIX_BITS = 16
 _PREFIX_SHIFT = 4 * HASH_HEX_DIGITS - _PREFIX_BITS
@@ -37,7 +38,9 @@ def exact_split_threshold(keys: DataFrame, key_cols: Sequence[str], test_fractio
     """
     hashed = keys.select(seeded_hash(seed, *key_cols).alias("_h"),
                          _key_string(key_cols).alias("_key"))
-    hashed = hashed.withColumn("_prefix", F.shiftright("_h", _PREFIX_SHIFT))
+    # Stored once, as both the counts and the ranking read the keys.
+    work_dir(keys.sparkSession)
+    hashed = hashed.withColumn("_prefix", F.shiftright("_h", _PREFIX_SHIFT)).checkpoint()
     per_prefix = hashed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy(F.lit(1))

@@ -175,8 +175,12 @@ def housing_price_model(spark: SparkSession, data_dir: str, elastic_net_param: f
                         workspace: str | None = None) -> DataFrame:
     """Train and test one elastic-net price model; record the run and save the model."""
     base = workspace or fresh_path(spark, "housing-model")
-    r = run_price_model(spark, data_dir, elastic_net_param, reg_param, max_iter,
-                        f"{base}/runs", f"{base}/models")
+    frame = model_frame(spark, data_dir).cache()
+    try:
+        r = run_price_model(spark, data_dir, elastic_net_param, reg_param, max_iter,
+                            f"{base}/runs", f"{base}/models", frame)
+    finally:
+        frame.unpersist()
     row = (float(elastic_net_param), float(reg_param), int(max_iter), r["n_train"], r["n_test"],
            r["rmse"], r["mae"], r["r2"])
     return spark.createDataFrame([row], RESULT_SCHEMA)
@@ -201,8 +205,11 @@ def score_saved_model(spark: SparkSession, data_dir: str, workspace: str | None
                       run: tuple[float, float, int] = DEFAULT_RUNS[0]) -> DataFrame:
     """Save the price model as version 1, reload that version, and score listings with it."""
     base = workspace or fresh_path(spark, "housing-registry")
-    frame = model_frame(spark, data_dir)
-    model = train_price_model(frame, *run)
+    frame = model_frame(spark, data_dir).cache()
+    try:
+        model = train_price_model(frame, *run)
+    finally:
+        frame.unpersist()
     version, _path = tracking.save_model_version(model, f"{base}/models", MODEL_NAME)
     reloaded = tracking.load_model_version(f"{base}/models", MODEL_NAME, version)
     return reloaded.transform(frame).select("listing_id", "prediction")
