@@ -10,9 +10,11 @@ answer, as runs of words.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,27 @@ SENTENCE = re.compile(rb"(?<=[.?!])\s+(?=\S)")
 #: Letters, digits and bytes of other scripts make up words here; the rest parts them.
 PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() and b < 128 else b if b >= 128 else 32
                   for b in range(256)], np.uint8)
+#: Punctuation, symbols and white space by code point; there are none beyond these.
+PARTING = np.array([unicodedata.category(chr(c))[0] in "PSZ" for c in range(0x20000)])
+
+
+def folded(data: bytes) -> bytes:
+    """UTF-8 text without case and with spaces for punctuation, in any script."""
+    if data.isascii():
+        return data  # PLAIN does the same for ASCII.
+    text = data.decode("utf-8", "replace").casefold()
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).copy()
+    codes[PARTING[np.minimum(codes, len(PARTING) - 1)]] = 32
+    return codes.tobytes().decode("utf-32-le").encode()
+
+
+def item_words(data: bytes) -> np.ndarray:
+    """The hash of each word of an item, or of a piece of one."""
+    return plain_words(np.frombuffer(folded(data), np.uint8))[1]
 
 
 def plain_words(data: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each word, without case (A-Z) and punctuation."""
+    """Start and hash of each word of folded text."""
     return words(PLAIN[data], 1, cuts)[::2]
 
 
@@ -59,10 +78,10 @@ class ItemIndex:
         bags, parts = [], []
         for _, text in items:
             data = text.encode("utf-8", "surrogatepass")
-            bags.append(np.unique(plain_words(np.frombuffer(data, np.uint8))[1], return_counts=True))
+            bags.append(np.unique(item_words(data), return_counts=True))
             cuts = [m.start() for m in SENTENCE.finditer(data.rstrip())]
             pieces = [data[:cuts[-1]], data[cuts[-1]:]] if cuts else [data]
-            hashed = [plain_words(np.frombuffer(p, np.uint8))[1] for p in pieces]
+            hashed = [item_words(p) for p in pieces]
             parts.append([(n := min(run_words, len(h)), runs_of(h, n)) for h in hashed if len(h)])
         sizes = np.array([n.sum() for _, n in bags], float)
         terms, held_by = np.unique(np.concatenate([t for t, _ in bags]), return_counts=True)
@@ -167,7 +186,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
     if len(texts) > max_items:
         raise ValueError(f"more than {max_items} test items")
     texts = sorted((k, t) for k, t in texts
-                   if len(plain_words(np.frombuffer(t.encode(), np.uint8))[1]))
+                   if len(item_words(t.encode("utf-8", "surrogatepass"))))
     index = ItemIndex.build(texts, run_words) if texts else None
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -187,6 +206,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
 
     def leaks(column):
         index, out = shared.value, [[] for _ in range(len(column))]
+        if index:
+            column = pa.array([t and folded(t) for t in column.cast(pa.large_binary()).to_pylist()],
+                              pa.large_binary())
         for row, data, ends in text_groups(column) if index else ():
             start, hashed = plain_words(data, ends[:-1])
             first = np.searchsorted(start, ends)

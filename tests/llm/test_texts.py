@@ -147,6 +147,16 @@ def test_leaked_items(spark):
         1: [2], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_leaked_items_in_capitals_of_any_script(spark):
+    # Made-up items; the documents hold them in capitals and with other punctuation.
+    items = [(1, "¿Qué canción cantó la niña en otoño? Cantó «La estación» según la tradición."),
+             (2, "Где находится большая синяя башня города? Она стоит у самой реки.")]
+    docs = [(k, f"Más texto aquí. {t.upper().replace(' ', ' — ')} Fin.") for k, t in items]
+    got = benchmark.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.row.doc_id: [x.item_id for x in r.leaks] for r in got.collect()} == {1: [1], 2: [2]}
+
+
 def test_block_max_search_finds_all_items_above_the_threshold():
     rng = random.Random(1)
     items = [(i, " ".join(f"w{min(int(rng.expovariate(0.1)), 60)}" for _ in range(12))) for i in range(90)]
