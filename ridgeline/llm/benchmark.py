@@ -12,17 +12,20 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.frames import map_texts
+from ridgeline.llm.frames import map_texts, stored
 from ridgeline.llm.hashing import Runs, text_groups, words
 from ridgeline.sources.files import read_dataset
 
 K1, B = 1.2, 0.75
+LEAKS = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 #: Items in a block of postings, and blocks for which the bounds are kept as a table.
 BLOCK, TABLE_BLOCKS = 4, 64
 #: Where an item's question ends and its answer begins: before its last sentence.
@@ -60,6 +63,32 @@ def runs_of(hashed: np.ndarray, length: int) -> np.ndarray:
     return np.unique(Runs(hashed).hash(start, start + length))
 
 
+@dataclass(frozen=True)
+class Totals:
+    """What the scores depend on besides the item itself, over all items."""
+
+    terms: np.ndarray    # sorted term hashes
+    held_by: np.ndarray  # items that hold each term
+    items: int
+    words: int
+    longest: int         # words in the longest item
+
+    @classmethod
+    def of(cls, items: list[tuple[object, str]]) -> Totals:
+        hashed = [item_words(text.encode("utf-8", "surrogatepass")) for _, text in items]
+        terms, held_by = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, hashed)]),
+                                   return_counts=True)
+        sizes = [len(h) for h in hashed]
+        return cls(terms, held_by, len(items), sum(sizes), max(sizes, default=0))
+
+    def __add__(self, other: Totals) -> Totals:
+        terms, at = np.unique(np.concatenate([self.terms, other.terms]), return_inverse=True)
+        held_by = np.zeros(len(terms), np.int64)
+        np.add.at(held_by, at, np.concatenate([self.held_by, other.held_by]))
+        return Totals(terms, held_by, self.items + other.items, self.words + other.words,
+                      max(self.longest, other.longest))
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Postings of each term by item, their scores as shares of the item's own score."""
@@ -70,11 +99,14 @@ class ItemIndex:
     highest: np.ndarray                  # of each term
     parts: list[list[tuple[int, np.ndarray]]]  # length and hashes of the word runs of each
     #                                            item's question and answer
-    longest: int                         # words in the longest item
+    longest: int                         # words in the longest item of the whole set
     bounds: np.ndarray                   # terms x groups of blocks: the highest scores
 
     @classmethod
-    def build(cls, items: list[tuple[object, str]], run_words: int) -> ItemIndex:
+    def build(cls, items: list[tuple[object, str]], run_words: int,
+              totals: Totals | None = None) -> ItemIndex:
+        """Index ``items``; ``totals`` are those of the whole set if this is a part of it."""
+        totals = totals or Totals.of(items)
         bags, parts = [], []
         for _, text in items:
             data = text.encode("utf-8", "surrogatepass")
@@ -84,13 +116,14 @@ class ItemIndex:
             hashed = [item_words(p) for p in pieces]
             parts.append([(n := min(run_words, len(h)), runs_of(h, n)) for h in hashed if len(h)])
         sizes = np.array([n.sum() for _, n in bags], float)
-        terms, held_by = np.unique(np.concatenate([t for t, _ in bags]), return_counts=True)
-        idf = np.log1p((len(items) - held_by + 0.5) / (held_by + 0.5))
+        terms = np.unique(np.concatenate([t for t, _ in bags]))
+        held_by = totals.held_by[np.searchsorted(totals.terms, terms)]
+        idf = np.log1p((totals.items - held_by + 0.5) / (held_by + 0.5))
         found: list[list[tuple[int, float]]] = [[] for _ in terms]
         for item, (own, times) in enumerate(bags):
             at = np.searchsorted(terms, own)
             score = idf[at] * times * (K1 + 1) / (
-                times + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+                times + K1 * (1 - B + B * sizes[item] * totals.items / totals.words))
             for t, s in zip(at, score / score.sum()):
                 found[t].append((item, s))
         postings = []
@@ -102,7 +135,7 @@ class ItemIndex:
         for t, (item, score, _) in enumerate(postings):
             np.maximum.at(bounds[t], item // wide, score * (1 + 1e-6))
         return cls([key for key, _ in items], terms, postings,
-                   np.array([s.max() for _, s, _ in postings]), parts, int(sizes.max()), bounds)
+                   np.array([s.max() for _, s, _ in postings]), parts, totals.longest, bounds)
 
     def search(self, query: np.ndarray, least: float) -> list[tuple[int, float]]:
         """Every item whose score for the query terms reaches ``least``, by block-max WAND."""
@@ -178,16 +211,44 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
     shares of the question's and the answer's word runs that the document holds.
     Both have to reach ``least_overlap``; an item of one sentence is all question.
     Documents without leaks have an empty array, also null and empty ones. Items
-    without words are left out. The index goes to every task, so more than
-    ``max_items`` items are refused; call it once for each part of a larger set.
+    without words are left out. An index holds about ``max_items`` items at most;
+    with more, the documents are stored and searched for one part of the items after
+    the other. The scores don't depend on the parts.
     """
-    texts = [(r[0], r[1]) for r in items.where(F.col("text").isNotNull())
-             .select("item_id", "text").limit(max_items + 1).collect()]
-    if len(texts) > max_items:
-        raise ValueError(f"more than {max_items} test items")
-    texts = sorted((k, t) for k, t in texts
-                   if len(item_words(t.encode("utf-8", "surrogatepass"))))
-    index = ItemIndex.build(texts, run_words) if texts else None
+    items = items.where(F.col("text").isNotNull()).select("item_id", "text")
+    search = (least_score, least_overlap, run_words)
+    if items.limit(max_items + 1).count() <= max_items:
+        texts = _with_words(items)
+        return _search(docs, ItemIndex.build(texts, run_words) if texts else None, *search, keep)
+
+    items = stored(items.withColumn("n", F.monotonically_increasing_id()), "test-items")
+    count = -(-items.count() // max_items)
+    parts = [items.where(F.pmod(F.xxhash64("n"), F.lit(count)) == k) for k in range(count)]
+    totals = reduce(add, (Totals.of(_with_words(part)) for part in parts))
+    kept = F.struct(*[docs[c] for c in (docs.columns if keep is None else keep)])
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("n"), kept.alias("row"), "text"),
+                  "searched-texts")
+    found = []
+    for part in parts:
+        if texts := _with_words(part):
+            leaks = _search(rows, ItemIndex.build(texts, run_words, totals), *search, ["n"])
+            found.append(stored(leaks.where(F.size("leaks") > 0).select("row.n", "leaks"), "leaks"))
+    if not found:
+        return _search(docs, None, *search, keep)
+    merged = reduce(DataFrame.union, found).groupBy("n").agg(
+        F.array_sort(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    return rows.select("n", "row").join(merged, "n", "left").select(
+        "row", F.coalesce("leaks", F.array().cast(LEAKS)).alias("leaks"))
+
+
+def _with_words(items: DataFrame) -> list[tuple[object, str]]:
+    return sorted((k, t) for k, t in items.select("item_id", "text").collect()
+                  if len(item_words(t.encode("utf-8", "surrogatepass"))))
+
+
+def _search(docs: DataFrame, index: ItemIndex | None, least_score: float, least_overlap: float,
+            run_words: int, keep: list[str] | None) -> DataFrame:
+    """Search every document for the items of one index."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def verified(best: dict[int, float], hashed: np.ndarray) -> list[dict]:
@@ -221,8 +282,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
                 out[row + text] = verified(items_found, hashed[first[text]:first[text + 1]])
         return [out]
 
-    return map_texts(
-        docs, leaks, "leaks array<struct<item_id:bigint,score:double,question:double,answer:double>>", keep)
+    return map_texts(docs, leaks, f"leaks {LEAKS}", keep)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,23 @@ def test_leaked_items_in_capitals_of_any_script(spark):
     assert {r.row.doc_id: [x.item_id for x in r.leaks] for r in got.collect()} == {1: [1], 2: [2]}
 
 
+def test_leaked_items_do_not_depend_on_the_parts(spark):
+    items = [(k, f"what is the {w} of {w}land in spring {'now ' * k}? It is {w}ville by the sea")
+             for k, w in enumerate(["blor", "snee", "quix", "varn", "yompt", "drell", "fosk"])]
+    docs = [(1, f"{items[0][1]} {items[6][1]} {items[3][1]}"), (2, items[5][1]), (2, items[5][1]),
+            (None, items[4][1]), (4, None), (5, "what is the blor")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([*items, (9, None), (10, "")], "item_id long, text string")
+
+    def leaks(**limit):
+        return sorted((str(r.row.doc_id), [(x.item_id, round(x.score, 9), x.question, x.answer) for x in r.leaks])
+                      for r in benchmark.leaked_items(docs, items, **limit).collect())
+
+    whole = leaks()
+    assert [[x[0] for x in found] for _, found in whole] == [[0, 3, 6], [5], [5], [], [], [4]]
+    assert leaks(max_items=2) == whole
+
+
 def test_block_max_search_finds_all_items_above_the_threshold():
     rng = random.Random(1)
     items = [(i, " ".join(f"w{min(int(rng.expovariate(0.1)), 60)}" for _ in range(12))) for i in range(90)]
