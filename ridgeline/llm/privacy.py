@@ -4,16 +4,20 @@ Direct identifiers (email and IP addresses, card and phone numbers) are found by
 pattern. The rest follows information theory: over the whole corpus, a term's
 pointwise mutual information with an identifier, as a share of the identifier's own
 information, says how much of it the term reveals. Terms above one threshold are
-removed near that identifier, those above a lower one are replaced by their kind.
+removed from texts with that identifier, those above a lower one are replaced by
+their kind.
 
 Everything runs as DataFrame expressions. Positions count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.llm.frames import stored
 from ridgeline.sources.files import read_dataset
 
 #: Each kind's pattern. The possessive quantifiers and the start conditions change no
@@ -25,13 +29,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: Characters on either side of an identifier in which terms can reveal it.
-CONTEXT_CHARS = 100
 TERM = r"[\p{L}\p{N}]{3,}+"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Start and text of every match: the gaps between matches give the positions."""
+def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Start and text of every (wanted) match: the gaps between matches give the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern), F.length)
     empty = F.array().cast("array<struct<start:int,found:string>>")
@@ -40,7 +42,8 @@ def _matches(text: Column, pattern: str) -> Column:
         F.struct(F.lit(0).alias("at"), empty.alias("out")),
         lambda state, x: F.struct(
             (state["at"] + x["gap"] + F.coalesce(F.length(x["found"]), F.lit(0))).alias("at"),
-            F.when(x["found"].isNull(), state["out"]).otherwise(F.array_append(
+            F.when(x["found"].isNull() | ~(wanted(x["found"]) if wanted else F.lit(True)),
+                   state["out"]).otherwise(F.array_append(
                 state["out"], F.struct((state["at"] + x["gap"]).alias("start"),
                                        x["found"].alias("found")))).alias("out")),
         lambda state: state["out"])
@@ -89,68 +92,85 @@ def identifiers(text: Column) -> Column:
                        lambda s: F.struct(s["start"], s["end"], s["kind"], s["value"]))
 
 
-def _contexts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The terms around each identifier, with their places and a hash of the surroundings."""
-    near = docs.where(F.size("identifiers") > 0).select(
-        F.col(key), F.col(text), F.explode("identifiers").alias("i")).select(
-        key, F.lower("i.value").alias("entity"), F.col("i.start").alias("from_"),
-        F.col("i.end").alias("to_"),
-        F.greatest(F.col("i.start") - CONTEXT_CHARS, F.lit(0)).alias("at"), F.col(text)).select(
-        key, "entity", "from_", "to_", "at",
-        F.substring(text, F.col("at") + 1, F.col("to_") + CONTEXT_CHARS - F.col("at")).alias("near"))
-    return near.withColumn("m", F.explode(_matches(F.col("near"), TERM))).select(
-        key, "entity", F.lower("m.found").alias("term"), F.col("m.found").alias("value"),
-        (F.col("at") + F.col("m.start")).alias("start"),
-        (F.col("at") + F.col("m.start") + F.length("m.found")).alias("end"),
-        F.xxhash64("near").alias("surroundings"), "from_", "to_").where(
-        (F.col("end") <= F.col("from_")) | (F.col("start") >= F.col("to_")))
-
-
-def revealing_terms(docs: DataFrame, contexts: DataFrame, text: str, least: float,
-                    support: int) -> DataFrame:
+def _terms(text: Column) -> Column:
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]++")),
+                    lambda t: F.length(t) >= 3)
+
+
+def _shared(found: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
+    """``entity`` and ``n_entity`` of the identifiers in at least ``support`` different
+    texts, and the rows that hold some, with their text and these ``entities``."""
+    holders = found.select("copy", "place", F.explode(F.array_distinct(F.transform(
+        "identifiers", lambda i: F.lower(i["value"])))).alias("entity"))
+    entities = stored(holders.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+                      .where(F.col("n_entity") >= support), "identifiers")
+    owners = holders.join(entities, "entity").groupBy("copy", "place").agg(
+        F.collect_set("entity").alias("entities"))
+    texts = found.where("text is not null").select("copy", "place", "text")
+    return entities, stored(texts.join(owners, ["copy", "place"]), "identified-texts")
+
+
+def revealing_terms(docs: DataFrame, copies: DataFrame, entities: DataFrame, pairs: DataFrame,
+                    least: float, support: int) -> DataFrame:
     """``entity``, ``term`` and the share of the entity's information that the term gives.
 
     With N texts, ``share = log(N n(t,e) / (n(t) n(e))) / log(N / n(e))``, which is 1
-    for a term that never occurs without the entity. Copies of one text, or of one
-    surrounding, count once. Pairs seen in fewer than ``support`` different
-    surroundings are no evidence.
+    for a term that never occurs without the entity. All four count different texts, so
+    copies count once. Pairs in fewer than ``support`` texts are no evidence.
     """
-    pairs = contexts.groupBy("entity", "term").agg(
-        F.count_distinct("surroundings").alias("both")).where(F.col("both") >= support)
-    entities = contexts.groupBy("entity").agg(F.count_distinct("surroundings").alias("n_entity"))
-    terms = (docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]++")))
-                         .alias("term")).where(F.length("term") >= 3)
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = docs.agg(F.count("*").alias("n"))
-    n, both = F.greatest("n", F.lit(2)), F.least("both", "n_term", "n_entity")
-    share = (F.log(n * both / (F.col("n_term") * F.col("n_entity")))
+    both = pairs.groupBy("entity", "term").agg(F.count_distinct("copy").alias("both")).where(
+        F.col("both") >= support)
+    # Each of n equal texts counts as 1/n, so no text has to be moved to its copies.
+    repeated = stored(copies.where("copies > 1"), "copied-texts")
+    terms = (docs.join(repeated, "copy", "left")
+             .select(F.explode(_terms(F.col("text"))).alias("term"),
+                     (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+             .groupBy("term").agg(F.round(F.sum("part")).alias("n_term")))
+    n = F.greatest("n", F.lit(2))
+    share = (F.log(n * F.col("both") / (F.col("n_term") * F.col("n_entity")))
              / F.log(F.greatest(n / F.col("n_entity"), F.lit(1.0001))))
-    return (pairs.join(entities, "entity").join(terms, "term").crossJoin(F.broadcast(total))
+    return (both.join(entities, "entity").join(terms, "term")
+            .crossJoin(F.broadcast(copies.agg(F.count("*").alias("n"))))
             .select("entity", "term", share.alias("share")).where(F.col("share") >= least))
 
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9,
-                       support: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+                       support: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``spans`` of every row: (start, end, kind, value) in order of the text.
 
     The kinds are email, ip, card, phone, and for revealing terms ``generalise`` or
-    ``remove``. Null and empty texts have no spans. Rows that repeat a key share the
-    revealing terms found under it.
+    ``remove``. Null and empty texts have no spans. An identifier in fewer than
+    ``support`` different texts says nothing about the terms beside it.
     """
-    found = docs.select(key, text, identifiers(F.col(text)).alias("identifiers"))
-    contexts = _contexts(found, key, text)
-    revealing = revealing_terms(docs.select(text), contexts, text, generalise_at, support)
-    extra = (contexts.join(revealing, ["entity", "term"]).groupBy(key, "start", "end", "value")
-             .agg(F.max("share").alias("share")).groupBy(key).agg(F.collect_list(F.struct(
-                 "start", "end", F.when(F.col("share") >= remove_at, "remove")
-                 .otherwise("generalise").alias("kind"), "value")).alias("extra")))
+    # Together, copy and place tell rows apart by key and text; equal rows have equal spans.
+    docs = docs.select(F.col(key), F.col(text).alias("text"), F.xxhash64(text).alias("copy"),
+                       F.xxhash64(F.lit(1), key, text).alias("place"))
+    found = docs.withColumn("identifiers", identifiers(F.col("text")))
+    found = stored(found.select(
+        key, "copy", "place", "identifiers", F.col("text").isNotNull().alias("known"),
+        F.when(F.size("identifiers") > 0, F.col("text")).alias("text")), "direct-identifiers")
+    entities, texts = _shared(found, support)
+    pairs = texts.select("copy", "place", F.explode("entities").alias("entity"), "text").select(
+        "copy", "place", "entity", F.explode(_terms(F.col("text"))).alias("term"))
+    copies = found.where("known").groupBy("copy").agg(F.count("*").alias("copies"))
+    revealing = stored(revealing_terms(docs.select("copy", "text"), copies, entities, pairs,
+                                       generalise_at, support), "revealing-terms")
+    shares = pairs.join(revealing, ["entity", "term"]).groupBy("copy", "place", "term").agg(
+        F.max("share").alias("share")).groupBy("copy", "place").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("shares"))
+    placed = _matches(F.col("text"), TERM, lambda t: F.map_contains_key("shares", F.lower(t)))
+    extra = texts.dropDuplicates(["copy", "place"]).join(shares, ["copy", "place"]).select(
+        "copy", "place", F.transform(placed, lambda m: F.struct(
+            m["start"].alias("start"), (m["start"] + F.length(m["found"])).alias("end"),
+            F.when(F.element_at("shares", F.lower(m["found"])) >= remove_at, "remove")
+            .otherwise("generalise").alias("kind"), m["found"].alias("value"))).alias("extra"))
     free = F.filter("extra", lambda t: ~F.exists(
         "identifiers", lambda i: (t["start"] < i["end"]) & (i["start"] < t["end"])))
     order = F.array_sort(F.concat("identifiers", free),
                          lambda a, b: F.when(a["start"] < b["start"], -1)
                          .when(a["start"] > b["start"], 1)
                          .otherwise(_rank(a["kind"]) - _rank(b["kind"])))
-    return found.select(key, "identifiers").join(extra, key, "left").select(
+    return found.drop("text").join(extra, ["copy", "place"], "left").select(
         key, F.when(F.col("extra").isNull(), F.col("identifiers")).otherwise(order).alias("spans"))
 
 

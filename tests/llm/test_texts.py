@@ -134,6 +134,17 @@ def test_terms_that_reveal_an_identifier(spark):
     assert all(not spans[100 + i] for i in range(60))
 
 
+def test_revealing_terms_count_copies_once_and_look_at_whole_texts(spark):
+    # Made-up nickname and address, far apart, in two different notes of many copies each.
+    gap = " ".join(["today"] * 60)
+    rows = [(i % 90, f"note {i % 2} from zorblax {gap} to z@x.example") for i in range(100)]
+    rows += [(100 + i, f"note {i % 2} {i} from someone {gap} to nobody") for i in range(60)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = [[(s.kind, s.value) for s in r.spans] for r in found if r.doc_id < 100]
+    assert spans == [[("remove", "zorblax"), ("email", "z@x.example")]] * 100
+    assert len(found) == 160 and not any(r.spans for r in found if r.doc_id >= 100)
+
+
 def test_leaked_items(spark):
     items = [(k, f"what is the {w} of {w}land in spring? it is {w}ville by the sea")
              for k, w in enumerate(["blor", "snee", "quix", "varn", "yompt"])]
