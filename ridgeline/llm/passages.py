@@ -1,10 +1,9 @@
-"""Removal of passages that repeat across documents, by seed and extend.
+"""Removal of passages that repeat across documents, by anchors and window hashes.
 
 Winnowed anchors, short runs of words chosen by content alone, lie in every window
-of the wanted length. Documents that share anchors are joined on them. From each
-shared anchor a match is extended both ways through all windows that hang on it,
-and on through those of the next shared anchors; within these stretches the windows
-themselves are compared, which gives the exact ends of every maximal repeat.
+of the wanted length, and equal windows have equal anchors. So only windows that hang
+on an anchor shared by several documents can repeat. Each of these is hashed, and
+equal hashes give the exact ends of every maximal repeat.
 """
 
 from __future__ import annotations
