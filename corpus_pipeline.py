@@ -17,10 +17,15 @@ LEAST_QUALITY = 0.7
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; it learns from ``labels``."""
+    """Drop the documents that the quality classifier rejects; it learns from ``labels``.
+
+    If no document has a label, there is nothing to learn from and all are kept.
+    """
     labels = read_dataset(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality_model(
-        docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    labelled = docs.select("doc_id", "text", "n_chars").join(labels.where("quality IS NOT NULL"), "doc_id")
+    if labelled.isEmpty():
+        return docs
+    model = quality.fit_quality_model(labelled)
     return quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 

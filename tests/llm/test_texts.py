@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridgeline.llm import (benchmark, language, neighbours, passages, pieces, privacy, quality,
                            similarity, substrings, urls)
 from ridgeline.llm.components import components
@@ -236,6 +237,12 @@ def test_models_learn_and_handle_odd_texts(spark, small_dir):
     assert {r.lang_pred for r in language.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_documents_without_any_label_are_kept(spark, tmp_path):
+    spark.createDataFrame([(9, 1), (1, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "A clean text.", 13), (2, None, None)], "doc_id long, text string, n_chars long")
+    assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)
