@@ -34,6 +34,17 @@ def lenient_int(col: Column | str) -> Column:
     return lenient_double(col).try_cast("int")
 
 
+def calendar_date(col: Column | str) -> Column:
+    """Text such as '2021-03-09' to a date; NULL for any other text or a day that never was."""
+    c = _as_column(col)
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
+
+
+def month_number(date: Column) -> Column:
+    """Months since the year 0, so that neighbouring months differ by one."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
 def truncate_to_long(col: Column | str) -> Column:
     """A number truncated toward zero to a whole number (72.9 -> 72, -2.7 -> -2)."""
     return _as_column(col).try_cast("long")

@@ -45,15 +45,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
     return out.drop(*[f"__r_{c}" for c in cols])
 
 
-def weighted_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str,
-                   weight_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``rank_before`` and ``rank_through`` to distinct weighted values.
+def running_totals(values: DataFrame, group_cols: Sequence[str], value_col: str,
+                   weight_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``<weight>_through`` for each weight: its total over values up to the row's own.
 
-    ``values`` holds one row per distinct ``(group_cols, value_col)`` with a
-    positive ``weight_col``. ``rank_before`` is the total weight of smaller
-    values in the same group; ``rank_through`` adds the row's own weight. A
-    value therefore occupies the 0-based sorted positions
-    ``rank_before .. rank_through - 1``.
+    ``values`` holds one row per distinct ``(group_cols, value_col)``; totals run
+    within each group.
     """
     group_cols = list(group_cols)
     probs = [i / buckets for i in range(1, buckets)]
@@ -62,21 +59,38 @@ def weighted_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str,
     bucketed = join_null_safe(values, cuts, group_cols).withColumn(
         "_slice", F.size(F.filter("_cuts", lambda b: b < F.col(value_col)))).drop("_cuts")
 
-    slice_totals = bucketed.groupBy(*group_cols, "_slice").agg(F.sum(weight_col).alias("_slice_w"))
+    slice_totals = bucketed.groupBy(*group_cols, "_slice").agg(
+        *[F.sum(w).alias(f"_slice_{w}") for w in weight_cols])
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
         *group_cols, "_slice",
-        F.coalesce(F.sum("_slice_w").over(before), F.lit(0)).alias("_offset"))
+        *[F.coalesce(F.sum(f"_slice_{w}").over(before), F.lit(0)).alias(f"_offset_{w}")
+          for w in weight_cols])
 
     running = Window.partitionBy(*group_cols, "_slice").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.withColumn("_cum", F.sum(weight_col).over(running))
+    within = bucketed.withColumns({f"_cum_{w}": F.sum(w).over(running) for w in weight_cols})
     ranked = join_null_safe(within, offsets, [*group_cols, "_slice"])
     return (ranked
-            .withColumn("rank_through", F.col("_offset") + F.col("_cum"))
-            .withColumn("rank_before", F.col("rank_through") - F.col(weight_col))
-            .drop("_offset", "_cum", "_slice"))
+            .withColumns({f"{w}_through": F.col(f"_offset_{w}") + F.col(f"_cum_{w}")
+                          for w in weight_cols})
+            .drop("_slice", *[f"{part}_{w}" for w in weight_cols for part in ("_offset", "_cum")]))
+
+
+def weighted_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str,
+                   weight_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``rank_before`` and ``rank_through`` to distinct weighted values.
+
+    ``values`` holds one row per distinct ``(group_cols, value_col)`` with a
+    positive ``weight_col``. ``rank_before`` is the total weight of smaller
+    values in the same group; ``rank_through`` adds the row's own weight. A
+    value therefore occupies the 0-based sorted positions
+    ``rank_before .. rank_through - 1``.
+    """
+    totals = running_totals(values, group_cols, value_col, [weight_col], buckets)
+    return (totals.withColumnRenamed(f"{weight_col}_through", "rank_through")
+            .withColumn("rank_before", F.col("rank_through") - F.col(weight_col)))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -152,5 +166,5 @@ def mode_of(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFra
     return best.select(*group_cols, (-F.col("_best._neg")).alias("mode"))
 
 
-__all__ = ["weighted_ranks", "exact_quantiles", "weighted_quantiles", "mode_of",
+__all__ = ["running_totals", "weighted_ranks", "exact_quantiles", "weighted_quantiles", "mode_of",
            "join_null_safe"]

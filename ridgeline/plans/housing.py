@@ -7,16 +7,18 @@ Input: ``housing_listings.parquet`` in a data folder (one row per listing).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
+from ridgeline.functions.rows import apply_rows
 from ridgeline.ml import linear, tracking
 from ridgeline.operators import evaluation, features, splits
 from ridgeline.session import fresh_path
 from ridgeline.sinks.tables import write_csv as write_csv_files
-from ridgeline.sources.files import NO_VALUE, read_dataset
+from ridgeline.sources.files import NO_VALUE, pandas_query, read_dataset
 
 LISTINGS = "housing_listings"
 # Square feet per acre.
@@ -234,3 +236,46 @@ def score_model_versions(spark: SparkSession, data_dir: str,
     second = tracking.load_model_version(f"{base}/models", MODEL_NAME, 2).transform(frame)
     return first.select("listing_id", F.col("prediction").alias("prediction_v1")).join(
         second.select("listing_id", F.col("prediction").alias("prediction_v2")), "listing_id")
+
+
+# ------------------------------------------------------- an analyst's own logic
+
+def lot_in_square_feet(row: dict) -> float | None:
+    """The lot size of one listing in square feet."""
+    if row["lot_size"] is None:
+        return None
+    return row["lot_size"] * (ACRE_SQFT if row["lot_size_units"] == "acre" else 1.0)
+
+
+def lot_sizes_by_row(spark: SparkSession, data_dir: str,
+                     fn: Callable[[dict], object] = lot_in_square_feet, column: str = "lot_sqft",
+                     kind: DataType = DoubleType()) -> DataFrame:
+    """All listings with a column more, which a Python function computes from each whole row."""
+    listings = read_listings(spark, data_dir)
+    return listings.withColumn(column, apply_rows(fn, listings.columns, kind))
+
+
+LOT_SIZES_SQL = f"""
+SELECT *, CASE WHEN lot_size_units = 'acre' THEN lot_size * {ACRE_SQFT} ELSE lot_size END AS lot_sqft
+FROM housing_listings"""
+
+
+def postal_code_prices(spark: SparkSession, data_dir: str, least: int = 5) -> DataFrame:
+    """Mean size, price and price per square foot of the postal codes with enough listings.
+
+    An SQL query picks the rows, then the pandas API on Spark goes on with them as with
+    a local data frame; the rows stay distributed, and a Spark table comes back.
+    """
+    homes = pandas_query(spark, "SELECT zip_code, size, price FROM {homes} WHERE size > 0",
+                         homes=read_listings(spark, data_dir))
+    homes["per_sqft"] = homes["price"] / homes["size"]
+    groups = homes.groupby("zip_code")
+    found = groups.mean()
+    found["listings"] = groups["price"].count()
+    return found[found["listings"] >= least].reset_index().to_spark().select(
+        "zip_code", F.col("listings").cast("long").alias("listings"), "size", "price", "per_sqft")
+
+
+POSTAL_CODE_PRICES_SQL = """
+SELECT zip_code, count(price) AS listings, avg(size) AS size, avg(price) AS price, avg(price / size) AS per_sqft
+FROM housing_listings WHERE size > 0 GROUP BY zip_code HAVING count(price) >= 5"""

@@ -9,12 +9,15 @@ works on a table whose size is the number of devices, not of daily rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.parse import calendar_date
 from ridgeline.ml import classify, linear, tracking
 from ridgeline.operators import evaluation, features, splits
 from ridgeline.plans.stats import PROFILES_SQL, sedentary_baseline_report
@@ -309,6 +312,66 @@ def lifestyle_classification_project(spark: SparkSession, data_dir: str,
 
 
 
+# ------------------------------------------------- detection soon after sign-up
+
+DETECTION_MEASURES = ["steps", "resting_heartrate", "active_heartrate", "bmi", "vo2"]
+DETECTION_DAYS = (7, 14, 30, 90)
+
+
+def early_means(users: DataFrame, typed: DataFrame, days: Sequence[int]) -> DataFrame:
+    """Users with their mean measures over the first days since sign-up, for each limit.
+
+    All limits come from one pass over the rows: a row counts towards the means of every
+    limit that it lies within. Columns are named ``<measure>_<days>``.
+    """
+    age = F.datediff(calendar_date("dte"), calendar_date("signup_dte"))
+    rows = (typed.select("device_id", "dte", *DETECTION_MEASURES).join(users, "device_id")
+            .withColumn("_age", age).where((F.col("_age") >= 0) & (F.col("_age") < max(days))))
+    return rows.groupBy(*users.columns).agg(*[
+        F.avg(F.when(F.col("_age") < d, F.col(m))).alias(f"{m}_{d}") for d in days for m in DETECTION_MEASURES])
+
+
+def sedentary_detection_by_days(spark: SparkSession, data_dir: str, days: Sequence[int] = DETECTION_DAYS,
+                                c: float = 1.0) -> DataFrame:
+    """How well a user's first days tell a sedentary lifestyle, for each number of days.
+
+    Users need a lifestyle and all measures for every limit. A logistic model is fitted on
+    training users only and judged on test users; where all training users are alike, it
+    says the same of everyone. Without training users there is nothing to judge.
+    """
+    users = read_users(spark, data_dir).where(F.col("lifestyle").isNotNull()).select(
+        "device_id", "signup_dte", F.when(F.col("lifestyle") == SEDENTARY, 1.0).otherwise(0.0).alias("y"))
+    sides = split_users(spark, data_dir).select("device_id", "split").distinct()
+    means = early_means(users, typed_metrics(spark, data_dir), days)
+    complete = means.dropna().join(sides, "device_id").cache()
+    try:
+        train = complete.where(F.col("split") == "train")
+        known = train.agg(F.count("*").alias("n"), F.min("y").alias("low"), F.max("y").alias("high")).first()
+        called = {}
+        for d in days:
+            names = [f"{m}_{d}" for m in DETECTION_MEASURES]
+            if known["low"] == known["high"]:
+                called[d] = F.lit(None if known["low"] is None else known["low"] == 1.0).cast("boolean")
+            else:
+                fit = classify.newton_logistic(train, "y", names, c)
+                score = sum((w * F.col(f) for w, f in zip(fit["coefficients"], names)), F.lit(fit["intercept"]))
+                called[d] = score >= 0
+        y = F.col("y") == 1.0
+        report = complete.where(F.col("split") == "test").agg(F.count("*").alias("n"), F.count_if(y).alias("sedentary"), *[
+            x for d, call in called.items() for x in (
+                F.avg((call == y).cast("double")).alias(f"right_{d}"), F.count_if(call).alias(f"called_{d}"),
+                F.count_if(call & y).alias(f"found_{d}"))]).first()
+    finally:
+        complete.unpersist()
+    n, sedentary, rows = report["n"], report["sedentary"], []
+    for d in days:
+        accuracy, found = report[f"right_{d}"], report[f"found_{d}"]
+        ratios = [found / k if k and known["n"] else None for k in (sedentary, report[f"called_{d}"])]
+        rows.append((int(d), known["n"], n, accuracy, 1 - sedentary / n if n else None, *ratios,
+                     None if accuracy is None else accuracy >= TARGET_ACCURACY))
+    return spark.createDataFrame(rows, "days int, n_train long, n_test long, accuracy double, baseline_accuracy double, "
+                                       "recall double, precision double, meets_target boolean")
+
 
 # ----------------------------------------------------- one-feature lines
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.parse import lenient_double, lenient_int
 from ridgeline.operators.splits import exact_split
 from ridgeline.session import fresh_path
-from ridgeline.sinks.tables import (create_namespace, register_external, save_at_location,
+from ridgeline.sinks.tables import (agree_columns, create_namespace, register_external, save_at_location,
                                     save_managed, write_table)
 from ridgeline.sources.files import read_csv_raw, read_dataset
 
@@ -129,11 +129,15 @@ def ingest_metrics_table(spark: SparkSession, raw: DataFrame, namespace: str, ta
     """Type the raw daily rows, store them at ``path`` and register ``namespace.table``.
 
     ``overwrite`` replaces stored rows; otherwise existing rows make the write
-    fail and stay. ``merge_schema`` lets the write widen the stored columns.
+    fail and stay. Columns of the table that the new rows lack make it fail too, wherever
+    its files lie, unless ``merge_schema`` lets the write widen the stored columns.
     """
-    keep_old_rows(spark, f"{namespace}.{table}", overwrite)
-    create_namespace(spark, namespace)
+    name = f"{namespace}.{table}"
+    keep_old_rows(spark, name, overwrite)
     typed = type_metrics(raw)
+    if spark.catalog.tableExists(name):
+        typed = agree_columns(typed, spark.table(name).schema, name, merge_schema)
+    create_namespace(spark, namespace)
     write_table(typed, path, mode="overwrite" if overwrite else "errorifexists",
                 merge_schema=merge_schema)
     return register_external(spark, f"{namespace}.{table}", path)

@@ -48,6 +48,19 @@ def widen_to(df: DataFrame, old: StructType) -> DataFrame:
     return empty_old.unionByName(df, allowMissingColumns=True)
 
 
+def agree_columns(df: DataFrame, old: StructType, where: str, merge_schema: bool) -> DataFrame:
+    """``df`` as it may replace or join rows with the columns ``old``.
+
+    Other columns are an error, unless ``merge_schema`` keeps the old ones and adds the new.
+    """
+    if _same_columns(old, df.schema):
+        return df
+    if merge_schema:
+        return widen_to(df, old)
+    raise SchemaChangeError(f"columns at {where} differ from the rows written; "
+                            "ask for merge_schema or replace_schema")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet",
                 partition_by: Sequence[str] = (), merge_schema: bool = False,
                 replace_schema: bool = False) -> None:
@@ -66,13 +79,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
     out = df
     if mode in ("overwrite", "append"):
         old = stored_schema(spark, path, fmt)
-        if old is not None and not _same_columns(old, df.schema):
-            if merge_schema:
-                out = widen_to(df, old)
-            elif not replace_schema or mode == "append":
-                raise SchemaChangeError(
-                    f"columns at {path} differ from the rows written; "
-                    "ask for merge_schema or replace_schema")
+        if old is not None and (merge_schema or not replace_schema or mode == "append"):
+            out = agree_columns(df, old, path, merge_schema)
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -133,6 +141,12 @@ def save_at_location(df: DataFrame, name: str, path: str, fmt: str = "parquet")
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where a stored table's files lie; None for a view."""
+    first = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
+    return None if first is None else first["data_type"]
+
+
 def drop_table(spark: SparkSession, name: str, remove_files: bool = False) -> None:
     """Drop a table if it exists; a missing name is not an error.
 
@@ -142,11 +156,7 @@ def drop_table(spark: SparkSession, name: str, remove_files: bool = False) -> No
     """
     if not spark.catalog.tableExists(name):
         return
-    location = None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location")
-    first = rows.first()
-    if first is not None:
-        location = first["data_type"]
+    location = table_location(spark, name)
     if remove_files and location and path_has_files(spark, location) \
             and not is_created(spark, location):
         raise PermissionError(f"refusing to remove {location!r}: not created by this run")

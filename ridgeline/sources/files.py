@@ -56,13 +56,17 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def pandas_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL through the pandas API on Spark and return a Spark DataFrame.
+def pandas_query(spark: SparkSession, query: str, **frames: DataFrame):
+    """The result of an SQL query as a frame of the pandas API on Spark.
 
     ``frames`` are bound to ``{name}`` placeholders in the query. The work
     stays distributed; only the API surface is pandas-like.
     """
     import pyspark.pandas as ps
 
-    bound = {name: df.pandas_api() for name, df in frames.items()}
-    return ps.sql(query, **bound).to_spark()
+    return ps.sql(query, **{name: df.pandas_api() for name, df in frames.items()})
+
+
+def pandas_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL through the pandas API on Spark and return a Spark DataFrame."""
+    return pandas_query(spark, query, **frames).to_spark()

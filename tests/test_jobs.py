@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_frame_matches_sql
-from ridgeline.plans import housing, modelling, names, rentals, stats, tables, taxi, tracker
+from ridgeline.plans import daily, housing, modelling, names, rentals, stats, tables, taxi, tracker, users
 
 CASES = {
     "typed_metrics": (tracker.typed_metrics, tracker.TYPED_DAILY_METRICS_SQL),
@@ -14,7 +14,7 @@ CASES = {
     "device_profiles": (tracker.build_profiles, tracker.DEVICE_PROFILES_SQL),
     "device_metric_means": (tracker.metric_means, tracker.DEVICE_METRIC_MEANS_SQL),
     "user_split": (tracker.split_users, tracker.PERSIST_USER_SPLIT_SQL),
-    "ingest_users": (tracker.ingest_tracker_users, tables.USERS_SQL),
+    "ingest_users": (tracker.reload_tracker_users, tables.USERS_SQL),
     "write_merge_schema": (tables.write_merge_schema, tables.WIDENED_USERS_SQL),
     "write_overwrite_schema": (tables.write_overwrite_schema, tables.NARROWED_USERS_SQL),
     "drop_table": (tables.drop_table, tables.DROP_TABLE_SQL),
@@ -55,6 +55,15 @@ CASES = {
     "rename_columns": (taxi.rename_columns, taxi.RENAME_COLUMNS_SQL),
     "taxi_partitioned_table": (taxi.taxi_partitioned_table, taxi.TRIPS_SQL),
     "baby_name_years": (names.baby_name_years, names.BABY_NAME_YEARS_SQL),
+    "baby_name_rankings": (names.baby_name_rankings, names.BABY_NAME_RANKINGS_SQL),
+    "rental_price_comparison": (rentals.rental_price_comparison, rentals.RENTAL_PRICE_COMPARISON_SQL),
+    "lot_sizes_by_row": (housing.lot_sizes_by_row, housing.LOT_SIZES_SQL),
+    "postal_code_prices": (housing.postal_code_prices, housing.POSTAL_CODE_PRICES_SQL),
+    "upsert_daily_metrics": (daily.upsert_daily_metrics, daily.UPSERT_DAILY_METRICS_SQL),
+    "resting_heartrate_alerts": (daily.resting_heartrate_alerts, daily.RESTING_HEARTRATE_ALERTS_SQL),
+    "signup_retention": (users.signup_retention, users.SIGNUP_RETENTION_SQL),
+    "unlabelled_user_drift": (users.unlabelled_user_drift, users.UNLABELLED_USER_DRIFT_SQL),
+    "erase_users": (users.erase_users, users.ERASE_USERS_SQL),
     "baby_names_for_year": (names.baby_names_for_year, names.BABY_NAMES_FOR_YEAR_SQL),
 }
 
