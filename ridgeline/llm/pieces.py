@@ -13,6 +13,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 BATCH_CHARS = 1 << 20
 
 #: Words whose pieces a codec remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
+#: Words decoded together to check that they come back.
+DECODED_TOGETHER = 2000
 WORD = re.compile(" +[^ ]*|[^ ]+")
 
 _BUILT: dict[bytes, PieceCodec] = {}
@@ -142,7 +145,7 @@ class PieceCodec:
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        self._agrees = np.zeros(0, bool)
+        self._agrees, self._returns = np.zeros(0, bool), np.zeros(0, bool)
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > REMEMBERED:
@@ -152,13 +155,34 @@ class PieceCodec:
             return
         found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         agrees = [a == b for a, b in zip(found, self.original.encode(new, num_threads=1))]
+        self._returns = np.concatenate([self._returns, self._come_back(new, found)])
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         self._ids = np.concatenate([self._ids, *[np.array(x, np.int32) for x in found]])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
         self._agrees = np.concatenate([self._agrees, agrees])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All piece ids, the end of each text's ids, and whether both libraries agree on it."""
+    def _come_back(self, words: list[str], found: list[list[int]]) -> np.ndarray:
+        """Whether decoding gives each word back; one by one only where many together fail."""
+        lead = int(self.model.dummy_prefix)
+        parts = [slice(a, a + DECODED_TOGETHER) for a in range(0, len(words), DECODED_TOGETHER)] \
+            if self.by_word else []
+        whole = self.tokenizer.decode_batch([list(chain.from_iterable(found[p])) for p in parts],
+                                            skip_special_tokens=False)
+        good = np.zeros(len(words), bool)
+        for part, text in zip(parts, whole):
+            good[part] = text == "".join(words[part])[lead:]
+        left = np.flatnonzero(~good)
+        single = self.tokenizer.decode_batch([found[k] for k in left], skip_special_tokens=False)
+        good[left] = [text == words[k][lead:] for k, text in zip(left, single)]
+        return good
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All piece ids, the end of each text's ids, whether both libraries agree on the text,
+        and whether decoding gives it back.
+
+        The last two are remembered by word: where no piece reaches past a word, a text comes
+        back if all its words do.
+        """
         lead = " " if self.model.dummy_prefix else ""
         parts = [(WORD.findall(lead + t) if self.by_word else [lead + t]) if t else [] for t in texts]
         words = [w for part in parts for w in part]
@@ -171,8 +195,9 @@ class PieceCodec:
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self._ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
         cuts = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int64)
-        wrong = np.concatenate([[0], np.cumsum(~self._agrees[code])])[cuts]
-        return ids, ends[cuts[1:]], np.diff(wrong) == 0
+        agrees, returns = (np.diff(np.concatenate([[0], np.cumsum(~known[code])])[cuts]) == 0
+                           for known in (self._agrees, self._returns))
+        return ids, ends[cuts[1:]], agrees, returns
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
@@ -213,8 +238,8 @@ def encode_texts(docs: DataFrame, model_file: str | None = None,
     def encode(column):
         coder, ids, ends, trips, same = codec(shared.value), [], [0], [], []
         for texts in _batches(column):
-            found, stops, agrees = coder.encode([t or "" for t in texts])
-            trips += [a == (b or "") for a, b in zip(coder.decode(np.split(found, stops[:-1])), texts)]
+            found, stops, agrees, returns = coder.encode([t or "" for t in texts])
+            trips += returns.tolist()
             ids.append(found)
             ends += (stops + ends[-1]).tolist()
             same += agrees.tolist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.llm import audit, runs, vectors
+from ridgeline.llm import audit, pieces, runs, vectors
 
 
 def runs_of(words: list[str], least: int) -> list[tuple[int, int, int]]:
@@ -158,3 +159,14 @@ def test_text_filters_match_their_definitions(spark, tmp_path):
             assert (row.kept, row.removed, row.good_lost, row.toxic_lost) == (
                 sum((r[2] or "") == part for r in left), len(here),
                 sum(quality.get(i) == 1 for i in here), sum(toxic.get(i) == 1 for i in here)), (part, name)
+
+
+def test_round_trips_by_word_match_decoding_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE), "rb") as f:
+        coder = pieces.PieceCodec(f.read())
+    rng = random.Random(1)
+    texts = ["".join(rng.choice(["a", "Wort", " ", "  ", "\n", "é", "漢", "🙂", "\u2581", "\x00", "<s>", "<0x41>"])
+                     for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    ids, ends, _, returns = coder.encode(texts)
+    assert returns.tolist() == [a == b for a, b in zip(coder.decode(np.split(ids, ends[:-1])), texts)]
+    assert 0 < returns.sum() < len(texts)
