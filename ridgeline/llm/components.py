@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.frames import stored
+from ridgeline.llm.frames import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
                  .union(least.select("a", "m")).toDF("a", "b").distinct())
         new = stored(small, "links")
         # Once a round changes nothing, every node hangs on the least one of its component.
-        if new.count() == links.count() and not new.exceptAll(links).take(1):
+        done = new.count() == links.count() and not new.exceptAll(links).take(1)
+        discard(links)
+        if done:
             return new.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 new.select("b", "b").distinct())
         links = new

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ridgeline.session import fresh_path
+from ridgeline.session import fresh_path, remove_created_path
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields: str,
@@ -37,11 +38,22 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields:
     return source.mapInArrow(run, schema)
 
 
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared work folder and read them back, which cuts their lineage."""
     path = fresh_path(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    found = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _STORED[found] = path
+    return found
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of stored tables that no later step reads."""
+    for table in tables:
+        remove_created_path(table.sparkSession, _STORED.pop(table))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
-from ridgeline.llm.frames import map_texts, stored
+from ridgeline.llm.frames import discard, map_texts, stored
 from ridgeline.llm.hashing import Runs, mix, text_groups, words
 from ridgeline.sources.files import read_dataset
 
@@ -36,6 +36,8 @@ SHARED = 4
 #: Documents whose prefix is longer index frequent n-grams singly: so many are telling.
 PAIRED_PREFIX = 22
 COUNTED_TOGETHER = 1 << 22
+#: Classes of n-grams whose numbers are known to be even or odd for each document.
+PARITY_BITS = 256
 
 
 def ngram_sets(column, ngram: int):
@@ -127,17 +129,22 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
         n = np.zeros(len(column), np.int64)
         one, two, need, rare, whole = (n.copy() for _ in range(5))
         keys = [np.zeros(0, np.int64)] * len(column)
+        parity = np.zeros((len(column), PARITY_BITS), bool)
         for row, own in ngram_sets(column, ngram):
             n[row] = len(own)
+            parity[row] = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
             one[row], two[row] = (int(x) for x in np.array(
                 [own.sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()]).view(np.int64))
             found, need[row], rare[row], whole[row] = index_keys(own, shared.value, least)
             keys[row] = found.view(np.int64)
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        return [n, one, two, need, rare, whole, pa.ListArray.from_arrays(
-            pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))]
+        return [n, one, two, need, rare, whole, *np.packbits(parity, 1).view(np.int64).T.copy(),
+                pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))]
 
-    fields = "n long, one long, two long, need long, rare long, whole long, keys array<long>"
+    parities = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
+    fields = (f"n long, one long, two long, need long, rare long, whole long, "
+              f"{', '.join(f'{c} long' for c in parities)}, keys array<long>")
     sets = stored(map_texts(docs, summarise, fields, ["doc_id"]).select("row.doc_id", "*").drop("row"),
                   "ngrams")
     # Equal sets are linked without a comparison; their first document stands for them.
@@ -154,16 +161,13 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
                     (F.col("whole") == 1).alias("whole"))
     prefixes = stored(index.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
                       .join(sets.drop("keys"), "doc_id").where(F.size("keys") >= F.col("need"))
-                      .select("doc_id", "need", size.alias("size"), "keys"), "met")
+                      .select("doc_id", "need", size.alias("size"), F.array(*parities).alias("parity"), "keys"), "met")
     met = prefixes.select("doc_id", "size", F.explode("keys").alias("key"))
-    members = stored(map_texts(
-        docs.join(prefixes.select("doc_id"), "doc_id"), lambda column: [_packed(column, ngram)],
-        "own binary", ["doc_id"]).select("row.doc_id", "own"), "sets")
-
     links, placed = copies, met.withColumn("component", F.col("doc_id"))
-    for choose in (_partners, _partners, _all_apart):
-        new = stored(_verified(choose(placed, least), prefixes, members, least), "links")
-        links = links.union(new)
+    for choose in (_first_partner, _partners, _all_apart):
+        pairs = stored(_close_prefixes(choose(placed, prefixes, least), prefixes, least), "pairs")
+        links = links.union(stored(_verified(pairs, docs, ngram, least), "links"))
+        discard(pairs)
         found = components(links)
         placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
@@ -189,7 +193,22 @@ def _close(x: str, y: str, least: Fraction) -> Column:
             >= (F.greatest(*rest) + only_x + only_y) * least.numerator)
 
 
-def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
+def _few_odds(x: Column, y: Column, sizes: Column, least: Fraction) -> Column:
+    """Whether sets with these parities and sizes in all can be similar enough.
+
+    N-grams are dealt into classes by hash. Where two sets hold an even number of a class
+    and an odd one, at least one n-gram of the class is in one of them only.
+    """
+    odd = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return odd * (least.denominator + least.numerator) <= sizes * (least.denominator - least.numerator)
+
+
+def _first_partner(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
+    """For each document the least of those that it meets under some key."""
+    return _partners(placed, prefixes, least).groupBy("a").agg(F.min("b").alias("b"))
+
+
+def _partners(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
     """For each document at most two of other groups that it meets under some key.
 
     This settles most of a large group of near duplicates with few comparisons.
@@ -205,52 +224,52 @@ def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
         .select("a", F.explode("x").alias("b")))
 
 
-def _all_apart(placed: DataFrame, least: Fraction) -> DataFrame:
+def _all_apart(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
     """All pairs of documents that meet under a key and are still in different groups."""
     mixed = (placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
              .where("c < d").select("key"))
-    placed = stored(placed.join(mixed, "key"), "apart")
+    placed = stored(placed.join(mixed, "key").join(prefixes.select("doc_id", "parity"), "doc_id"), "apart")
     other = placed.select("key", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
-                          F.col("component").alias("other"))
+                          F.col("component").alias("other"), F.col("parity").alias("other_parity"))
     return placed.join(other, "key").where(
         (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other"))
-        & _close("size", "other_size", least)).select(F.col("doc_id").alias("a"), "b").distinct()
+        & _close("size", "other_size", least)
+        & _few_odds(F.col("parity"), F.col("other_parity"), F.col("size.n") + F.col("other_size.n"), least)).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _packed(column, ngram: int) -> list[bytes]:
-    out = [b""] * len(column)
-    for row, own in ngram_sets(column, ngram):
-        out[row] = own.tobytes()
-    return out
+def _close_prefixes(pairs: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs whose short prefixes share enough keys and whose parities allow a link."""
+    a, b = (prefixes.select(F.col("doc_id").alias(end), F.struct("need", "keys", "parity", "size.n").alias(side))
+            for end, side in (("a", "x"), ("b", "y")))
+    return pairs.join(a, "a").join(b, "b").where(
+        (F.size(F.array_intersect("x.keys", "y.keys")) >= F.col("x.need"))
+        & _few_odds(F.col("x.parity"), F.col("y.parity"), F.col("x.n") + F.col("y.n"), least)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, prefixes: DataFrame, members: DataFrame,
-              least: Fraction) -> DataFrame:
-    """The pairs whose sets are similar enough, as (a, b).
+def _with_sets(docs: DataFrame, wanted: DataFrame, ngram: int) -> DataFrame:
+    """The rows of ``wanted`` (``doc_id`` and others) with the n-gram set of the document."""
+    def sets(column):
+        own = [np.zeros(0, np.uint64)] * len(column)
+        for row, found in ngram_sets(column, ngram):
+            own[row] = found
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
+        values = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
 
-    Most chance meetings share too few keys, which the short prefixes show already.
-    """
-    pairs = (pairs.join(prefixes.select(F.col("doc_id").alias("a"), "need", F.col("keys").alias("x")), "a")
-             .join(prefixes.select(F.col("doc_id").alias("b"), F.col("keys").alias("y")), "b")
-             .where(F.size(F.array_intersect("x", "y")) >= F.col("need")).select("a", "b"))
-    pairs = stored(pairs, "pairs")
+    return map_texts(docs.join(wanted, "doc_id"), sets, "own array<long>", wanted.columns).select("row.*", "own")
 
-    def compare(batches):
-        for batch in batches:
-            one, two = batch.column(2), batch.column(3)
-            keep = np.zeros(len(one), bool)
-            for i in range(len(one)):
-                x, y = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (one, two))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep[i] = both * least.denominator >= (len(x) + len(y) - both) * least.numerator
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
-    a = members.select(F.col("doc_id").alias("a"), F.col("own").alias("x"))
-    # Most sets are in no pair, so they are left out before whole sets are shuffled.
-    b = (members.select(F.col("doc_id").alias("b"), F.col("own").alias("y"))
-         .join(pairs.select("b").distinct(), "b", "left_semi"))
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y")
-            .mapInArrow(compare, "a long, b long"))
+
+def _verified(pairs: DataFrame, docs: DataFrame, ngram: int, least: Fraction) -> DataFrame:
+    """The pairs whose whole sets are similar enough, as (a, b).
+
+    Sets are made from the texts where they are needed. That of ``a`` travels to its
+    partner once, and many documents can share a partner.
+    """
+    one = _with_sets(docs, pairs.withColumnRenamed("a", "doc_id"), ngram).toDF("a", "b", "x")
+    two = _with_sets(docs, pairs.select(F.col("b").alias("doc_id")).distinct(), ngram).toDF("b", "y")
+    both = F.size(F.array_intersect("x", "y"))
+    either = F.size("x") + F.size("y") - both
+    return one.join(two, "b").where(both * least.denominator >= either * least.numerator).select("a", "b")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
