@@ -21,7 +21,9 @@ from ridgeline.sources.files import read_dataset
 
 BUCKETS = 1 << 12
 CHUNK = 1 << 20
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Number signs that aren't digits, such as ½ or Ⅷ, are word characters but no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.llm import audit, pieces, runs, vectors
+from ridgeline.llm import audit, language, pieces, runs, vectors
 
 
 def runs_of(words: list[str], least: int) -> list[tuple[int, int, int]]:
@@ -170,3 +170,9 @@ def test_round_trips_by_word_match_decoding_whole_texts():
     ids, ends, _, returns = coder.encode(texts)
     assert returns.tolist() == [a == b for a, b in zip(coder.decode(np.split(ids, ends[:-1])), texts)]
     assert 0 < returns.sum() < len(texts)
+
+
+def test_number_signs_are_no_letters():
+    assert not language.gram_counts("½ ² Ⅷ 12 _ ٣").any() and language.gram_counts("一").any()
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert language.NOT_LETTERS.sub("", every) == "".join(c for c in every if c.isalpha())
