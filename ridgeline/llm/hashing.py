@@ -94,11 +94,11 @@ def words(data: np.ndarray, hashes: int = 1,
     return (starts, ends, *[np.concatenate(x) for x in zip(*parts)])
 
 
-def text_groups(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_groups(column, block: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of an Arrow string column, many short ones at a time.
 
     Gives the row of the first text, the joined bytes of all of them and where each
-    begins, with the end of the last. A text longer than a block is a group of its own.
+    begins, with the end of the last. A text longer than ``block`` bytes is a group of its own.
     """
     wide = column.type in ("large_string", "large_binary")
     buffers = column.buffers()
@@ -107,7 +107,7 @@ def text_groups(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = max(int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1, row + 1)
+        stop = max(int(np.searchsorted(ends, ends[row] + block, "right")) - 1, row + 1)
         stop = min(stop, len(column))
         yield row, data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop

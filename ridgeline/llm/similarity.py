@@ -35,14 +35,16 @@ FREQUENT_SHARE = 0.001
 SHARED = 4
 #: Documents whose prefix is longer index frequent n-grams singly: so many are telling.
 PAIRED_PREFIX = 22
-COUNTED_TOGETHER = 1 << 22
+COUNTED_TOGETHER = 1 << 21
+#: Bytes of short texts hashed together; small blocks keep the working arrays of a task small.
+TEXT_BLOCK = 1 << 18
 #: Classes of n-grams whose numbers are known to be even or odd for each document.
 PARITY_BITS = 256
 
 
 def ngram_sets(column, ngram: int):
     """Row and sorted distinct n-gram hashes of each text that has words."""
-    for row, data, ends in text_groups(column):
+    for row, data, ends in text_groups(column, TEXT_BLOCK):
         start, _, hashed = words(LOWER[data], 1, ends[:-1])
         first = np.searchsorted(start, ends)
         for k in np.flatnonzero(np.diff(first)):
