@@ -14,13 +14,18 @@ from ridgeline.llm.frames import stored
 from ridgeline.sources.files import read_dataset
 
 LEAST_QUALITY = 0.7
+#: Rows that go to Python at a time. Whole texts make large rows, and every task holds
+#: several batches of them.
+TEXTS_PER_BATCH = "1000"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from ``labels``.
 
-    If no document has a label, there is nothing to learn from and all are kept.
+    If no document has a label, there is nothing to learn from and all are kept. From
+    here on the session sends texts to Python in small batches.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     labels = read_dataset(spark, data_dir, "labels").select("doc_id", "quality")
     labelled = docs.select("doc_id", "text", "n_chars").join(labels.where("quality IS NOT NULL"), "doc_id")
     if labelled.isEmpty():
@@ -30,9 +35,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five words, 0.8)."""
-    groups = similarity.linked_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates (five words, 0.8).
+
+    Documents without an id can't be told apart and are all kept.
+    """
+    later = similarity.linked_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
