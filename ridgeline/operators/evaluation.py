@@ -77,16 +77,17 @@ def binary_auc(scored: DataFrame, positive_col: str, score_col: str) -> DataFram
     scores higher. Rows are reduced to (score, positives, negatives) per
     distinct score; the number of negatives below each score comes from the
     distributed rank computation, so no pair is ever materialised and no
-    single task sees all scores.
+    single task sees all scores. Without positives or negatives there is no area (NULL).
     """
     per_score = (scored.where(F.col(score_col).isNotNull() & F.col(positive_col).isNotNull())
                  .groupBy(score_col)
                  .agg(F.count_if(F.col(positive_col)).alias("_pos"),
                       F.count_if(~F.col(positive_col)).alias("_neg")))
-    ranked = weighted_ranks(per_score.withColumn("_g", F.lit(0)), ["_g"], score_col, "_neg")
+    ranked = weighted_ranks(per_score, [], score_col, "_neg")
     credits = ranked.agg(
         F.sum(F.col("_pos") * (F.col("rank_before") + 0.5 * F.col("_neg"))).alias("_credit"))
-    totals = per_score.agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
+    totals = per_score.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name)
+                             for c, name in (("_pos", "positives"), ("_neg", "negatives"))])
     return totals.crossJoin(credits).select(
         F.col("positives").cast("long"), F.col("negatives").cast("long"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

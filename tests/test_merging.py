@@ -8,10 +8,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.plans import daily, names, rentals, users
+from ridgeline.plans import daily, names, rentals, tracker, users
 from ridgeline.session import fresh_name, fresh_path
 from ridgeline.sinks import merge
-from ridgeline.sinks.tables import register_external, table_location
+from ridgeline.sinks.tables import SchemaChangeError, register_external, table_location
 
 UPLOADS = "device_id string, dte string, resting_heartrate double, active_heartrate double, bmi double, " \
           "vo2 double, workout_minutes double, lifestyle string, steps int, uploaded_at timestamp"
@@ -145,3 +145,16 @@ def test_prices_against_every_pair(spark):
         own, median = value[text], statistics.median(peers)
         want = (own, len(peers), median, own and own / median, own and sum(p < own for p in peers) / len(peers))
         assert tuple(got[i])[4:] == pytest.approx(want), i
+
+
+def test_a_reload_keeps_the_columns_of_a_registered_table(spark, small_dir):
+    table = fresh_name("metrics")
+    tracker.ingest_daily_metrics(spark, small_dir, "reloads", table)
+    path = fresh_path(spark, "widened")
+    spark.table(f"reloads.{table}").withColumn("note", F.lit("x")).write.parquet(path)
+    register_external(spark, f"reloads.{table}", path)
+    with pytest.raises(SchemaChangeError):
+        tracker.ingest_daily_metrics(spark, small_dir, "reloads", table, overwrite=True)
+    got = tracker.ingest_daily_metrics(spark, small_dir, "reloads", table, overwrite=True, merge_schema=True)
+    spark.catalog.setCurrentDatabase("default")
+    assert got.columns == [*tracker.TYPED_COLUMNS, "note"] and got.where("note IS NOT NULL").isEmpty()

@@ -93,3 +93,8 @@ def test_auc_matches_pair_count_with_ties(spark):
 def test_auc_null_without_both_classes(spark):
     df = spark.createDataFrame([(True, 1.0), (True, 2.0)], "positive boolean, score double")
     assert binary_auc(df, "positive", "score").first().auc is None
+
+
+def test_auc_of_no_rows(spark):
+    rows = spark.createDataFrame([], "positive boolean, score double")
+    assert tuple(binary_auc(rows, "positive", "score").first()) == (0, 0, None)
