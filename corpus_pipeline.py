@@ -50,12 +50,17 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def sanitise_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data, and terms that reveal it, in the texts."""
-    spans = privacy.find_personal_data(docs).select("doc_id", F.col("spans").alias("found_spans"))
-    spans = spans.where(F.size("found_spans") > 0)
+    """Replace personal data, and terms that reveal it, in the texts.
+
+    Equal texts hold the same spans, so these are matched to rows by text: rows without
+    an id and rows that share one stay as many as they are.
+    """
+    digest = F.sha2("text", 256)
+    spans = (privacy.find_personal_data(docs.select(digest.alias("found_in"), "text"), key="found_in")
+             .where(F.size("spans") > 0).dropDuplicates(["found_in"]).withColumnRenamed("spans", "found_spans"))
     text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(
         privacy.sanitise(F.col("text"), F.col("found_spans")))
-    clean = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    clean = docs.join(spans, digest == F.col("found_in"), "left").withColumn("text", text)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
