@@ -30,24 +30,63 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TERM = r"[\p{L}\p{N}]{3,}+"
+#: Lies behind every place in a text.
+NO_PLACE = 2**31 - 1
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once although ``use`` names it in inner loops."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _blocks(values: Column, size: Column) -> Column:
+    """The array in blocks of ``size``; the last one can be shorter."""
+    count = F.ceil(F.size(values) / size).cast("int")
+    return F.when(count > 0, F.transform(
+        F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1),
+        lambda b: F.slice(values, (b * size + 1).cast("int"), size))).otherwise(F.array(values))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column], start: int = 0) -> Column:
+    """For each number of an array, ``start`` and all earlier ones joined (by sum or maximum).
+
+    Every append copies an array, so blocks are joined first and then gone through on
+    their own. With the cube root of the length as their size, little is copied.
+    """
+    def run(block: Column, first: Column) -> Column:
+        state = F.struct(first.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(block, state, lambda s, x: F.struct(
+            join(s["at"], x).alias("at"), F.array_append(s["out"], s["at"]).alias("out")),
+            lambda s: s["out"])
+
+    def whole(values: Column) -> Column:
+        size = F.greatest(F.ceil(F.cbrt(F.size(values))), F.lit(1)).cast("int")
+        return _with(_blocks(values, size), lambda blocks: F.flatten(F.zip_with(
+            blocks, run(F.transform(blocks, lambda b: F.aggregate(b, F.lit(start), join)),
+                        F.lit(start)), run)))
+
+    return _with(values, whole)
 
 
 def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
     """Start and text of every (wanted) match: the gaps between matches give the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern), F.length)
-    empty = F.array().cast("array<struct<start:int,found:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("found"), gaps.alias("gap")),
-        F.struct(F.lit(0).alias("at"), empty.alias("out")),
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.coalesce(F.length(x["found"]), F.lit(0))).alias("at"),
-            F.when(x["found"].isNull() | ~(wanted(x["found"]) if wanted else F.lit(True)),
-                   state["out"]).otherwise(F.array_append(
-                state["out"], F.struct((state["at"] + x["gap"]).alias("start"),
-                                       x["found"].alias("found")))).alias("out")),
-        lambda state: state["out"])
-    return F.when(F.size(found) > 0, placed).otherwise(empty)
+
+    def place(found: Column) -> Column:
+        gaps = F.slice(F.transform(F.split(text, pattern), F.length), F.lit(1), F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, x: gap + F.length(x))
+        placed = F.zip_with(_before(steps, lambda a, b: a + b), F.arrays_zip(
+            gaps.alias("gap"), found.alias("found")), lambda at, x: F.struct(
+            (at + x["gap"]).alias("start"), x["found"].alias("found")))
+        return F.when(F.size(found) > 0, placed).otherwise(
+            F.array().cast("array<struct<start:int,found:string>>"))
+
+    placed = _with(found, place)
+    return F.filter(placed, lambda m: wanted(m["found"])) if wanted else placed
 
 
 def _digits(found: Column) -> Column:
@@ -164,14 +203,28 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: f
             m["start"].alias("start"), (m["start"] + F.length(m["found"])).alias("end"),
             F.when(F.element_at("shares", F.lower(m["found"])) >= remove_at, "remove")
             .otherwise("generalise").alias("kind"), m["found"].alias("value"))).alias("extra"))
-    free = F.filter("extra", lambda t: ~F.exists(
-        "identifiers", lambda i: (t["start"] < i["end"]) & (i["start"] < t["end"])))
-    order = F.array_sort(F.concat("identifiers", free),
-                         lambda a, b: F.when(a["start"] < b["start"], -1)
-                         .when(a["start"] > b["start"], 1)
-                         .otherwise(_rank(a["kind"]) - _rank(b["kind"])))
     return found.drop("text").join(extra, ["copy", "place"], "left").select(
-        key, F.when(F.col("extra").isNull(), F.col("identifiers")).otherwise(order).alias("spans"))
+        key, F.when(F.col("extra").isNull(), F.col("identifiers"))
+        .otherwise(_beside("identifiers", "extra")).alias("spans"))
+
+
+def _beside(identifiers: str, terms: str) -> Column:
+    """All identifiers, and the terms that overlap none of them, by start, then kind."""
+    ordered = F.array_sort(F.concat(identifiers, terms),
+                           lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
+                           .otherwise(_rank(a["kind"]) - _rank(b["kind"])))
+
+    def free(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["kind"].isin(KINDS), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(
+            s["kind"].isin(KINDS), -s["start"]).otherwise(-NO_PLACE))
+        placed = F.arrays_zip(spans.alias("span"), _before(ends, _larger).alias("last_end"),
+                              F.reverse(_before(starts, _larger, -NO_PLACE)).alias("next_start"))
+        kept = F.filter(placed, lambda x: x["span"]["kind"].isin(KINDS) | (
+            (x["last_end"] <= x["span"]["start"]) & (-x["next_start"] >= x["span"]["end"])))
+        return F.transform(kept, lambda x: x["span"])
+
+    return _with(ordered, free)
 
 
 def _rank(kind: Column) -> Column:
@@ -182,20 +235,29 @@ def sanitise(text: Column, spans: Column) -> Column:
     """The text with each span replaced: identifiers by their kind, revealing terms by
     ``[NUMBER]`` or ``[WORD]``, or by nothing. Of overlapping spans the first one names
     the replacement, which covers them all."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def add(s: Column, x: Column) -> Column:
-        mark = F.when(x["kind"] == "remove", "").when(
+    def mark(x: Column) -> Column:
+        return F.when(x["kind"] == "remove", "").when(
             x["kind"] == "generalise", F.when(x["value"].rlike("[0-9]"), "[NUMBER]")
             .otherwise("[WORD]")).otherwise(F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
-        gap = F.substring(text, s["at"] + 1, x["start"] - s["at"])
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= s["at"], F.concat(s["out"], F.array(gap, mark)))
-                        .otherwise(s["out"]).alias("out"))
-
-    clean = F.aggregate(spans, state, add, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+
+    def replaced(block: Column) -> Column:
+        # Each cut walks from the start of its string, so a block is cut out first.
+        first, last = F.element_at(block, 1), F.element_at(block, -1)
+        part = F.substring(text, first["at"] + 1, last["start"] - first["at"])
+        return _with(part, lambda part: F.array_join(F.transform(block, lambda x: F.concat(
+            F.substring(part, x["at"] - first["at"] + 1, x["start"] - x["at"]), x["mark"])), ""))
+
+    def clean(spans: Column) -> Column:
+        ends = F.transform(spans, lambda x: x["end"])
+        placed = F.zip_with(spans, _before(ends, _larger), lambda x, at: F.struct(
+            at.alias("at"), x["start"].alias("start"), mark(x).alias("mark")))
+        placed = F.filter(placed, lambda x: x["start"] >= x["at"])
+        size = F.ceil(F.sqrt(F.size(spans))).cast("int")
+        blocks = _with(placed, lambda x: _blocks(x, size))
+        return F.concat(F.array_join(F.transform(blocks, replaced), ""),
+                        F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _with(spans, clean)).otherwise(text)
 
 
 def _joined(spans: Column) -> Column:
