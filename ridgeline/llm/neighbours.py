@@ -59,6 +59,49 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return together.select("id", "x.near", "x.score").mapInArrow(merge, LISTS)
 
 
+def _divided(placed: DataFrame) -> DataFrame:
+    """Divide cells with too many rows for one task until there are none.
+
+    Some rows of such a cell become centres, and each row goes to the two nearest, so
+    close vectors stay together. Parts of a cell are placed in tasks of their own.
+    """
+    small, level = None, 0
+    while True:
+        placed, level = stored(placed, "cells"), level + 1
+        full = stored(placed.groupBy("cell").agg(F.count("*").alias("n"))
+                      .where(F.col("n") > MOST_CELL_ROWS), "full-cells")
+        rest = placed.join(full, "cell", "left_anti")
+        small = rest if small is None else small.union(rest)
+        if full.isEmpty():
+            return small
+        crowded = placed.join(full, "cell").withColumn(
+            "parts", F.ceil(F.col("n") / MOST_CELL_ROWS).cast("int"))
+        share = F.least(F.lit(1 / CELL_ROWS), MOST_CELLS / F.col("n"))
+        chosen = F.pmod(F.xxhash64("id", "cell", F.lit(level)), F.lit(1 << 40)) < share * (1 << 40)
+        centres = crowded.where(chosen).select(
+            "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector"
+        ).toDF("cell", "part", "id", "vector")
+        rows = crowded.select("cell", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
+                              "id", "vector")
+        placed = (rows.groupBy("cell", "part").cogroup(centres.groupBy("cell", "part"))
+                  .applyInPandas(_nearest_centres, "cell long, centre long, id long, vector array<float>")
+                  .select(F.xxhash64("cell", "centre").alias("cell"), "id", "vector"))
+
+
+def _nearest_centres(rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    """Each row with its two nearest centres; with one, if there are fewer than four."""
+    if rows.empty or centres.empty:
+        return rows.assign(centre=0)[["cell", "centre", "id", "vector"]]
+    centres = centres.sort_values("id")
+    c = np.stack(centres["vector"]).astype(float)
+    # Distances from a point nearby keep their precision where vectors differ little.
+    x, c = np.stack(rows["vector"]).astype(float) - c[0], c - c[0]
+    each = 2 if len(c) >= 4 else 1
+    near = np.argpartition((c * c).sum(1) - 2 * (x @ c.T), each - 1, 1)[:, :each]
+    found = rows.loc[rows.index.repeat(each), ["cell", "id", "vector"]]
+    return found.assign(centre=centres["id"].to_numpy()[near.ravel()])[["cell", "centre", "id", "vector"]]
+
+
 def _cells(nodes: DataFrame, cells_each: int, k: int) -> DataFrame:
     """Best neighbours of each node within the cells around its nearest centres."""
     n = nodes.count()
@@ -75,14 +118,10 @@ def _cells(nodes: DataFrame, cells_each: int, k: int) -> DataFrame:
             near = np.argpartition(-(_matrix(batch.column(1)) @ points.T), each - 1, 1)[:, :each]
             rows = np.repeat(np.arange(len(batch)), each)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(near.ravel().astype(np.int32)), *(c.take(pa.array(rows)) for c in batch.columns)],
+                [pa.array(near.ravel().astype(np.int64)), *(c.take(pa.array(rows)) for c in batch.columns)],
                 names=["cell", "id", "vector"])
 
-    placed = nodes.mapInArrow(place, "cell int, id long, vector array<float>")
-    # A cell with too many rows for one task is dealt out over several.
-    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / MOST_CELL_ROWS).alias("parts"))
-    placed = placed.join(F.broadcast(parts), "cell").withColumn(
-        "part", F.pmod(F.xxhash64("id", "cell"), F.col("parts")))
+    placed = _divided(nodes.mapInArrow(place, "cell long, id long, vector array<float>"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"]).astype(np.float32)
@@ -93,13 +132,18 @@ def _cells(nodes: DataFrame, cells_each: int, k: int) -> DataFrame:
             best = np.argpartition(-s, take - 1, 1)[:, :take]
             near += list(ids[best])
             score += list(np.take_along_axis(s, best, 1))
-        return pd.DataFrame({"id": ids[:len(near)], "near": near, "score": score})
+        return pd.DataFrame({"id": ids[:len(near)], "near": pd.Series(near, dtype=object),
+                             "score": pd.Series(score, dtype=object)})
 
-    return placed.groupBy("cell", "part").applyInPandas(compare, LISTS)
+    return placed.groupBy("cell").applyInPandas(compare, LISTS)
 
 
 def _common_neighbours(nodes: DataFrame, links: DataFrame, k: int, most: int = 32) -> DataFrame:
-    """Compare the nodes that share a neighbour; the pairs better than what they have."""
+    """Compare the nodes that share a neighbour; the pairs better than what they have.
+
+    Of the nodes with the same neighbour, the ``most`` nearest to it are compared. The
+    others meet through the rest of their neighbours, or not at all: the graph is approximate.
+    """
     sent = (links.join(nodes, "id").select(
         "id", "vector", F.element_at("score", -1).alias("least"),
         F.posexplode(F.arrays_zip("near", "score")).alias("rank", "x"))

@@ -243,7 +243,12 @@ def test_documents_without_any_label_are_kept(spark, tmp_path):
     assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == 2
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("most", [8192, 64])
+def test_nearest_vectors(spark, monkeypatch, most):
+    # With the smaller bound, all vectors crowd into four cells that have to be divided.
+    if most == 64:
+        for name, value in (("CELL_ROWS", 16), ("MOST_CELLS", 4), ("MOST_CELL_ROWS", most)):
+            monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)
     vectors[100:160] = vectors[0]
