@@ -40,6 +40,11 @@ def calendar_date(col: Column | str) -> Column:
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
 
 
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_as_column(time)) / 86400).cast("int"))
+
+
 def month_number(date: Column) -> Column:
     """Months since the year 0, so that neighbouring months differ by one."""
     return F.year(date) * 12 + F.month(date) - 1

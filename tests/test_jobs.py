@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_frame_matches_sql
-from ridgeline.plans import daily, housing, modelling, names, rentals, stats, tables, taxi, tracker, users
+from ridgeline.plans import (daily, housing, losses, modelling, names, rentals, stats, tables, taxi, tracker, users,
+                             wearers)
 
 CASES = {
     "typed_metrics": (tracker.typed_metrics, tracker.TYPED_DAILY_METRICS_SQL),
@@ -64,6 +65,8 @@ CASES = {
     "signup_retention": (users.signup_retention, users.SIGNUP_RETENTION_SQL),
     "unlabelled_user_drift": (users.unlabelled_user_drift, users.UNLABELLED_USER_DRIFT_SQL),
     "erase_users": (users.erase_users, users.ERASE_USERS_SQL),
+    "lifestyle_history": (wearers.lifestyle_history, wearers.LIFESTYLE_HISTORY_SQL),
+    "metrics_loss_report": (losses.metrics_loss_report, losses.METRICS_LOSS_REPORT_SQL),
     "baby_names_for_year": (names.baby_names_for_year, names.BABY_NAMES_FOR_YEAR_SQL),
 }
 
