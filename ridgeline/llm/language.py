@@ -23,7 +23,9 @@ BUCKETS = 1 << 12
 CHUNK = 1 << 20
 #: Number signs that aren't digits, such as ½ or Ⅷ, are word characters but no letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
+#: Signs beyond U+FFFF are compared one by one, so only characters in that range are held against them.
+_BASIC, _BEYOND = ("".join(c for c in NUMBER_SIGNS if (c > "\uffff") == far) for far in (False, True))
+NOT_LETTERS = re.compile(rf"(?:[\W\d_{_BASIC}]|(?=[\U00010000-\U0010ffff])[{_BEYOND}])+")
 UNKNOWN = "und"
 
 

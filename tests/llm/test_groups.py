@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import timeit
 
 import numpy as np
 import pytest
@@ -176,3 +177,12 @@ def test_number_signs_are_no_letters():
     assert not language.gram_counts("½ ² Ⅷ 12 _ ٣").any() and language.gram_counts("一").any()
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     assert language.NOT_LETTERS.sub("", every) == "".join(c for c in every if c.isalpha())
+
+
+def test_letters_are_found_about_as_fast_as_word_characters():
+    text = "some words in Latin, немного кириллицы, 漢字 " * 5000
+
+    def seconds(pattern):
+        return min(timeit.repeat(lambda: pattern.sub(" ", text), number=1, repeat=5))
+
+    assert seconds(language.NOT_LETTERS) < 6 * seconds(re.compile(r"[\W\d_]+"))
