@@ -37,11 +37,15 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     Where several came at that same moment, each column takes its greatest value among
     them; it is null only if all are null. As this is a maximum, rows can be reduced in
     any number of steps and in any order.
+
+    Few rows share a device and day, so they are dealt out by device as they are: reduced
+    before that, each column would carry the time of upload. What follows for each device
+    needs no further shuffle.
     """
     # A null is less than any value, and the time of upload counts first.
     last = [F.max(F.struct("uploaded_at", c))[c].alias(c) for c in VALUE_COLUMNS]
     keys = [c for c in rows.columns if c not in (*VALUE_COLUMNS, "uploaded_at")]
-    return rows.groupBy(*keys).agg(*last, F.max("uploaded_at").alias("uploaded_at"))
+    return rows.repartition("device_id").groupBy(*keys).agg(*last, F.max("uploaded_at").alias("uploaded_at"))
 
 
 def by_month(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridgeline.plans import names, stats, taxi, tracker
+from ridgeline.plans import daily, names, stats, taxi, tracker
 
 
 def _plan(df) -> str:
@@ -57,3 +57,14 @@ def test_hot_device_is_combined_before_the_shuffle(spark):
     assert "partial_avg" in plan
     hot = [r for r in profiles.collect() if r.device_id == "d0"][0]
     assert hot.mean_steps == (600 * 9000 + 40 * 8000) / 640
+
+
+def _assert_dealt_out_before_reduced(df):
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_latest_rows_are_shuffled_as_they_are(spark, small_dir):
+    rows = daily.typed_uploads(tracker.read_raw_metrics(spark, small_dir))
+    _assert_dealt_out_before_reduced(daily.latest_rows(rows))
