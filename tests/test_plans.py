@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridgeline.plans import daily, names, stats, taxi, tracker
+from ridgeline.plans import daily, names, stats, taxi, tracker, wearers
 
 
 def _plan(df) -> str:
@@ -68,3 +68,7 @@ def _assert_dealt_out_before_reduced(df):
 def test_latest_rows_are_shuffled_as_they_are(spark, small_dir):
     rows = daily.typed_uploads(tracker.read_raw_metrics(spark, small_dir))
     _assert_dealt_out_before_reduced(daily.latest_rows(rows))
+
+
+def test_lifestyle_history_shuffles_once(spark, small_dir):
+    _assert_dealt_out_before_reduced(wearers.lifestyle_history(spark, small_dir))
