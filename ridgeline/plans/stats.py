@@ -364,8 +364,13 @@ summary AS (
 # --------------------------------------------------------------- dedup
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily rows with exact repeats removed; corrected uploads stay."""
-    return typed_metrics(spark, data_dir).dropDuplicates().select(*TYPED_COLUMNS)
+    """Typed daily rows with exact repeats removed; corrected uploads stay.
+
+    Repeats are few, so rows are dealt out before they are compared: no task keeps all
+    rows of a large file in memory. The steps divide the days of the shared default device.
+    """
+    dealt = typed_metrics(spark, data_dir).repartition("device_id", "dte", "steps")
+    return dealt.dropDuplicates().select(*TYPED_COLUMNS)
 
 
 DISTINCT_ROWS_SQL = "WITH " + TYPED_METRICS_SQL + """

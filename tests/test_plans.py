@@ -72,3 +72,7 @@ def test_latest_rows_are_shuffled_as_they_are(spark, small_dir):
 
 def test_lifestyle_history_shuffles_once(spark, small_dir):
     _assert_dealt_out_before_reduced(wearers.lifestyle_history(spark, small_dir))
+
+
+def test_distinct_rows_are_compared_after_the_shuffle(spark, small_dir):
+    _assert_dealt_out_before_reduced(stats.distinct_rows(spark, small_dir))
