@@ -17,6 +17,9 @@ from ridgeline.session import fresh_path, is_created, path_has_files, remove_cre
 from ridgeline.sources.files import NO_VALUE
 
 WRITE_MODES = ("overwrite", "errorifexists", "append", "ignore")
+#: Tables with more ids than fit a Parquet dictionary hold each id in full. Zstandard
+#: halves such text, which Snappy, Spark's default, hardly shortens.
+PARQUET_CODEC = "zstd"
 
 
 class SchemaChangeError(ValueError):
@@ -37,6 +40,11 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Struc
     return spark.read.format(fmt).load(path).schema
 
 
+def codec_options(fmt: str) -> dict[str, str]:
+    """Writer options that set the compression of stored tables."""
+    return {"compression": PARQUET_CODEC} if fmt == "parquet" else {}
+
+
 def _same_columns(a: StructType, b: StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
@@ -81,7 +89,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
         old = stored_schema(spark, path, fmt)
         if old is not None and (merge_schema or not replace_schema or mode == "append"):
             out = agree_columns(df, old, path, merge_schema)
-    writer = out.write.mode(mode).format(fmt)
+    writer = out.write.mode(mode).format(fmt).options(**codec_options(fmt))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -100,7 +108,7 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         exists = False
     if not exists:
-        spark.catalog.createTable(name, path=path, source=fmt, **(options or {}))
+        spark.catalog.createTable(name, path=path, source=fmt, **codec_options(fmt), **(options or {}))
     else:
         spark.catalog.refreshTable(name)
     if partitioned:
@@ -129,7 +137,7 @@ def save_managed(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     if "." in name:
         ensure_namespace(spark, name.rsplit(".", 1)[0])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).options(**codec_options(fmt)).saveAsTable(name)
     return spark.table(name)
 
 
@@ -137,7 +145,7 @@ def save_at_location(df: DataFrame, name: str, path: str, fmt: str = "parquet")
     """Store ``df`` at ``path`` and register it by name, replacing an earlier table of that name."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).options(**codec_options(fmt)).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 

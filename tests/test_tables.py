@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.session import fresh_path, path_has_files, remove_created_path
+from ridgeline.session import fresh_name, fresh_path, path_has_files, remove_created_path
 from ridgeline.sinks import jdbc as jdbc_sink
 from ridgeline.sinks.tables import (SchemaChangeError, drop_table, register_csv_table,
-                                    register_external, save_managed, write_csv, write_table)
+                                    register_external, save_at_location, save_managed, write_csv,
+                                    write_table)
 from ridgeline.sources.jdbc import count_jdbc, read_jdbc
 
 
@@ -156,3 +159,15 @@ def _check_descending(ordered):
         assert hours == sorted(hours, reverse=True)
     for a, b in zip(writers, writers[1:]):
         assert min(hours_by_writer[a]) >= max(hours_by_writer[b])
+
+
+def _files(path, suffix):
+    return [p.name.endswith(suffix) for p in Path(path).rglob("part-*")]
+
+
+def test_stored_tables_are_compressed_by_zstandard(spark, tmp_path):
+    write_table(_users(spark), str(tmp_path / "written"))
+    save_at_location(_users(spark), fresh_name("saved"), str(tmp_path / "saved"))
+    for name in ("written", "saved"):
+        files = _files(tmp_path / name, ".zstd.parquet")
+        assert files and all(files)
