@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.session import fresh_path, is_created, remove_created_path
-from ridgeline.sinks.tables import table_location
+from ridgeline.sinks.tables import PARQUET_CODEC, table_location
 
 #: Table property that names the staged rows while they replace the table's own.
 STAGED = "ridgeline.staged_rows"
@@ -22,7 +22,7 @@ def create_partitioned(df: DataFrame, name: str, path: str, partition: str) -> D
     """Store ``df`` at ``path``, a folder for each value of a column, in place of table ``name``."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.partitionBy(partition).option("path", path).saveAsTable(name)
+    df.write.partitionBy(partition).option("compression", PARQUET_CODEC).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
@@ -40,9 +40,10 @@ def merge_partitions(batch: DataFrame, name: str, partition: str,
     stored = spark.table(name)
     rows = combine(stored.where(F.col(partition).isin(touched)).unionByName(batch)).select(stored.columns)
     staged = fresh_path(spark, "merge")
-    rows.write.parquet(staged)
+    rows.write.parquet(staged, compression=PARQUET_CODEC)
     (spark.read.schema(rows.schema).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table_location(spark, name)))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+     .parquet(table_location(spark, name), compression=PARQUET_CODEC))
     remove_created_path(spark, staged)
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
@@ -75,7 +76,7 @@ def remove_rows(spark: SparkSession, name: str, key: str, values: DataFrame) ->
     if removed:
         if pending:
             spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{STAGED}')")
-        kept.write.mode("overwrite").parquet(staged)
+        kept.write.mode("overwrite").parquet(staged, compression=PARQUET_CODEC)
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STAGED}' = '{staged}')")
         _replace_rows(spark, name, staged)
     if removed or pending:

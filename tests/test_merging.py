@@ -158,3 +158,13 @@ def test_a_reload_keeps_the_columns_of_a_registered_table(spark, small_dir):
     got = tracker.ingest_daily_metrics(spark, small_dir, "reloads", table, overwrite=True, merge_schema=True)
     spark.catalog.setCurrentDatabase("default")
     assert got.columns == [*tracker.TYPED_COLUMNS, "note"] and got.where("note IS NOT NULL").isEmpty()
+
+
+def test_rows_left_after_a_removal_stay_compressed(spark, tmp_path):
+    name = fresh_name("kept")
+    merge.create_partitioned(spark.createDataFrame([("a", 1), ("b", 1)], "id string, part int"), name,
+                             str(tmp_path / "kept"), "part")
+    ids = spark.createDataFrame([("a",)], "id string")
+    assert merge.remove_rows(spark, name, "id", ids) == (2, 1, 1)
+    files = [p.name for p in (tmp_path / "kept").rglob("part-*")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
