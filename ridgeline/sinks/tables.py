@@ -175,12 +175,15 @@ def drop_table(spark: SparkSession, name: str, remove_files: bool = False) -> No
         spark.catalog.refreshByPath(location)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
+              compression: str = "none") -> None:
     """Comma-separated export; NULLs become empty fields, empty texts quoted ones.
 
     Read with the null marker ``NO_VALUE``, such files give back the exact texts.
+    Compressed by ``gzip``, a file is read by one task.
     """
     (df.write.mode(mode)
+     .option("compression", compression)
      .option("header", str(header).lower())
      .option("nullValue", "")
      .option("emptyValue", '""')

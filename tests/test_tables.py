@@ -171,3 +171,11 @@ def test_stored_tables_are_compressed_by_zstandard(spark, tmp_path):
     for name in ("written", "saved"):
         files = _files(tmp_path / name, ".zstd.parquet")
         assert files and all(files)
+
+
+def test_compressed_csv_gives_back_the_rows(spark, tmp_path):
+    write_csv(_users(spark), str(tmp_path / "csv"), header=True, compression="gzip")
+    files = _files(tmp_path / "csv", ".csv.gz")
+    assert files and all(files)
+    back = spark.read.csv(str(tmp_path / "csv"), header=True)
+    assert sorted(back.collect(), key=str) == sorted(_users(spark).collect(), key=str)
