@@ -17,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
@@ -40,6 +40,16 @@ COUNTED_TOGETHER = 1 << 21
 TEXT_BLOCK = 1 << 18
 #: Classes of n-grams whose numbers are known to be even or odd for each document.
 PARITY_BITS = 256
+#: The same for long documents. These may differ in more n-grams than there are classes above.
+WIDE_BITS = 4096
+#: Sets with more n-grams than this belong to long documents.
+LONG_SET = 2 * PARITY_BITS
+
+
+def parities(own: np.ndarray, classes: int) -> np.ndarray:
+    """For each class of n-grams, whether the set has an odd number of it, as packed bits."""
+    odd = np.bincount((own % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def ngram_sets(column, ngram: int):
@@ -131,22 +141,25 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
         n = np.zeros(len(column), np.int64)
         one, two, need, rare, whole = (n.copy() for _ in range(5))
         keys = [np.zeros(0, np.int64)] * len(column)
-        parity = np.zeros((len(column), PARITY_BITS), bool)
+        parity = np.zeros((len(column), PARITY_BITS // 64), np.int64)
+        wide = [None] * len(column)
         for row, own in ngram_sets(column, ngram):
             n[row] = len(own)
-            parity[row] = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+            parity[row] = parities(own, PARITY_BITS)
+            if len(own) > LONG_SET:
+                wide[row] = parities(own, WIDE_BITS)
             one[row], two[row] = (int(x) for x in np.array(
                 [own.sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()]).view(np.int64))
             found, need[row], rare[row], whole[row] = index_keys(own, shared.value, least)
             keys[row] = found.view(np.int64)
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        return [n, one, two, need, rare, whole, *np.packbits(parity, 1).view(np.int64).T.copy(),
+        return [n, one, two, need, rare, whole, *parity.T.copy(), pa.array(wide, pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(
                     pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))]
 
-    parities = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
+    narrow = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
     fields = (f"n long, one long, two long, need long, rare long, whole long, "
-              f"{', '.join(f'{c} long' for c in parities)}, keys array<long>")
+              f"{', '.join(f'{c} long' for c in narrow)}, wide array<long>, keys array<long>")
     sets = stored(map_texts(docs, summarise, fields, ["doc_id"]).select("row.doc_id", "*").drop("row"),
                   "ngrams")
     # Equal sets are linked without a comparison; their first document stands for them.
@@ -156,22 +169,20 @@ def linked_documents(docs: DataFrame, ngram: int = 5,
                     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
     index = (sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
              .select("doc_id", F.explode("keys").alias("key")))
-    several = (index.groupBy("key").agg(F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
-               .where("c < d").select("key"))
     # ``alone`` counts rare n-grams of the document that no other one is indexed by.
     size = F.struct("n", "rare", (F.col("rare") - F.size(F.filter("keys", lambda key: key % 2 == 0))).alias("alone"),
                     (F.col("whole") == 1).alias("whole"))
-    prefixes = stored(index.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    prefixes = stored(_with_ends(index, "doc_id").where("lo < hi")
+                      .groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
                       .join(sets.drop("keys"), "doc_id").where(F.size("keys") >= F.col("need"))
-                      .select("doc_id", "need", size.alias("size"), F.array(*parities).alias("parity"), "keys"), "met")
-    met = prefixes.select("doc_id", "size", F.explode("keys").alias("key"))
-    links, placed = copies, met.withColumn("component", F.col("doc_id"))
+                      .select("doc_id", "need", size.alias("size"), F.array(*narrow).alias("parity"), "keys"), "met")
+    links, placed = copies, prefixes.withColumn("component", F.col("doc_id"))
     for choose in (_first_partner, _partners, _all_apart):
-        pairs = stored(_close_prefixes(choose(placed, prefixes, least), prefixes, least), "pairs")
+        pairs = stored(_close_long_texts(choose(placed, least), sets, least), "pairs")
         links = links.union(stored(_verified(pairs, docs, ngram, least), "links"))
         discard(pairs)
         found = components(links)
-        placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        placed = prefixes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -195,30 +206,39 @@ def _close(x: str, y: str, least: Fraction) -> Column:
             >= (F.greatest(*rest) + only_x + only_y) * least.numerator)
 
 
-def _few_odds(x: Column, y: Column, sizes: Column, least: Fraction) -> Column:
+def _few_odds(x: Column, y: Column, sizes: Column, least: Fraction, classes: int = PARITY_BITS) -> Column:
     """Whether sets with these parities and sizes in all can be similar enough.
 
     N-grams are dealt into classes by hash. Where two sets hold an even number of a class
     and an odd one, at least one n-gram of the class is in one of them only.
     """
-    odd = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    odd = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(classes // 64)), F.lit(0))
     return odd * (least.denominator + least.numerator) <= sizes * (least.denominator - least.numerator)
 
 
-def _first_partner(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
+def _with_ends(rows: DataFrame, member: str | Column) -> DataFrame:
+    """Rows with the least and greatest member of their key, which takes one shuffle and no join."""
+    same = Window.partitionBy("key")
+    return rows.withColumns({"lo": F.min(member).over(same), "hi": F.max(member).over(same)})
+
+
+def _first_partner(placed: DataFrame, least: Fraction) -> DataFrame:
     """For each document the least of those that it meets under some key."""
-    return _partners(placed, prefixes, least).groupBy("a").agg(F.min("b").alias("b"))
+    return _close_prefixes(_met(placed, least).groupBy("a").agg(F.min("b").alias("b")), placed, least)
 
 
-def _partners(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
+def _partners(placed: DataFrame, least: Fraction) -> DataFrame:
     """For each document at most two of other groups that it meets under some key.
 
     This settles most of a large group of near duplicates with few comparisons.
     """
-    member = F.struct("component", "doc_id", "size")
-    ends = (placed.groupBy("key").agg(F.min(member).alias("lo"), F.max(member).alias("hi"))
-            .where("lo.component < hi.component"))
-    met = placed.join(ends, "key")
+    return _close_prefixes(_met(placed, least), placed, least)
+
+
+def _met(placed: DataFrame, least: Fraction) -> DataFrame:
+    """Each document with the first and last member of its keys, where these are of other groups."""
+    placed = placed.select("component", "doc_id", "size", F.explode("keys").alias("key"))
+    met = _with_ends(placed, F.struct("component", "doc_id", "size")).where("lo.component < hi.component")
     chosen = [F.when((F.col(f"{end}.component") != F.col("component")) & _close(f"{end}.size", "size", least),
                      F.col(f"{end}.doc_id")) for end in ("lo", "hi")]
     return (met.groupBy(F.col("doc_id").alias("a")).agg(
@@ -226,17 +246,24 @@ def _partners(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFr
         .select("a", F.explode("x").alias("b")))
 
 
-def _all_apart(placed: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
-    """All pairs of documents that meet under a key and are still in different groups."""
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-             .where("c < d").select("key"))
-    placed = stored(placed.join(mixed, "key").join(prefixes.select("doc_id", "parity"), "doc_id"), "apart")
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
-                          F.col("component").alias("other"), F.col("parity").alias("other_parity"))
-    return placed.join(other, "key").where(
-        (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other"))
-        & _close("size", "other_size", least)
-        & _few_odds(F.col("parity"), F.col("other_parity"), F.col("size.n") + F.col("other_size.n"), least)).select(F.col("doc_id").alias("a"), "b").distinct()
+def _all_apart(placed: DataFrame, least: Fraction) -> DataFrame:
+    """All pairs of documents that share enough keys and are still in different groups.
+
+    Every key that two such documents share has members of different groups, so the keys
+    under which they meet can be counted. More than one is needed only of rare n-grams, and
+    under those a pair passes ``_close`` for each or for none.
+    """
+    columns = ["component", "doc_id", "need", "size", "parity"]
+    placed = placed.select(*columns, F.explode("keys").alias("key"))
+    placed = stored(_with_ends(placed, "component").where("lo < hi").drop("lo", "hi"), "apart")
+    # Both sides are the same rows, so they are shuffled once.
+    x, y = (placed.select("key", F.struct(*columns).alias(side)) for side in "xy")
+    few = _few_odds(F.col("x.parity"), F.col("y.parity"), F.col("x.size.n") + F.col("y.size.n"), least)
+    return (x.join(y, "key").where((F.col("x.doc_id") < F.col("y.doc_id")) & few
+                                   & (F.col("x.component") != F.col("y.component")) & _close("x.size", "y.size", least))
+            .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+            .agg(F.count("*").alias("shared"), F.first(F.greatest("x.need", "y.need")).alias("need"))
+            .where("shared >= need").select("a", "b"))
 
 
 def _close_prefixes(pairs: DataFrame, prefixes: DataFrame, least: Fraction) -> DataFrame:
@@ -248,6 +275,17 @@ def _close_prefixes(pairs: DataFrame, prefixes: DataFrame, least: Fraction) -> D
         & _few_odds(F.col("x.parity"), F.col("y.parity"), F.col("x.n") + F.col("y.n"), least)).select("a", "b")
 
 
+def _close_long_texts(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs without those of long documents that differ in too many of the finer classes.
+
+    This spares most comparisons of whole sets, which are large for these documents.
+    """
+    a, b = (sets.where("wide IS NOT NULL").select(F.col("doc_id").alias(end), F.struct("n", "wide").alias(side))
+            for end, side in (("a", "x"), ("b", "y")))
+    few = _few_odds(F.col("x.wide"), F.col("y.wide"), F.col("x.n") + F.col("y.n"), least, WIDE_BITS)
+    return pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce(few, F.lit(True))).select("a", "b")
+
+
 def _with_sets(docs: DataFrame, wanted: DataFrame, ngram: int) -> DataFrame:
     """The rows of ``wanted`` (``doc_id`` and others) with the n-gram set of the document."""
     def sets(column):

@@ -87,6 +87,24 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_only_similar_long_documents_are_compared(spark, monkeypatch):
+    """Long texts that share three fifths of their words are told apart without their whole sets."""
+    words = [f"w{k}" for k in range(3000)]
+    texts = [words, words[:1800] + [f"x{k}" for k in range(1200)], words[:-1] + ["end"]]
+    compared = []
+
+    def verified(pairs, *args):
+        compared.extend(tuple(sorted(pair)) for pair in pairs.collect())
+        return original(pairs, *args)
+
+    original = similarity._verified
+    monkeypatch.setattr(similarity, "_verified", verified)
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in similarity.linked_documents(docs, 3, Fraction(9, 10)).collect()}
+    assert got == {0: 0, 1: 1, 2: 0}
+    assert set(compared) == {(0, 2)}
+
+
 @pytest.mark.parametrize("least", [Fraction(9, 10), Fraction(4, 5)])
 def test_linked_documents(docs, texts, least):
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
