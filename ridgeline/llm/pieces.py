@@ -32,10 +32,13 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
 #: Texts encoded together hold about this many characters, which bounds memory.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
-#: Words whose pieces a codec remembers before it starts afresh.
-REMEMBERED = 1 << 19
+#: Words whose pieces a codec remembers before it forgets the rare ones.
+REMEMBERED = 1 << 18
+#: New words encoded together. Both libraries take far more memory for their results than
+#: is kept of them.
+LEARNED_TOGETHER = 4000
 #: Words decoded together to check that they come back.
 DECODED_TOGETHER = 2000
 WORD = re.compile(" +[^ ]*|[^ ]+")
@@ -140,12 +143,28 @@ class PieceCodec:
         self.tokenizer = self.model.tokenizer()
         self.by_word = self.model.by_word and not self.model.squeeze_spaces
         self.original = SentencePieceProcessor(model_proto=data + NO_LEADING_SPACE)
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self._agrees, self._returns = np.zeros(0, bool), np.zeros(0, bool)
+        self._met = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Forget the words met only once since the last time, or all if most were met again."""
+        kept = np.flatnonzero(self._met > 1)
+        if len(kept) > REMEMBERED // 2:
+            kept = kept[:0]
+        words = list(self._known)
+        self._known = {words[k]: i for i, k in enumerate(kept.tolist())}
+        self._ids, ends = self._ids_of(kept)
+        self._ends = np.concatenate([[0], ends])
+        self._agrees, self._returns = self._agrees[kept], self._returns[kept]
+        self._met = np.zeros(len(kept), np.int64)
+
+    def _ids_of(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of known words, one after the other, and where those of each end."""
+        start, size = self._ends[code], self._ends[code + 1] - self._ends[code]
+        ends = np.cumsum(size)
+        return self._ids[np.repeat(start - ends + size, size) + np.arange(size.sum())], ends
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > REMEMBERED:
@@ -153,13 +172,18 @@ class PieceCodec:
         new = [w for w in dict.fromkeys(words) if w not in self._known]
         if not new:
             return
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        agrees = [a == b for a, b in zip(found, self.original.encode(new, num_threads=1))]
-        self._returns = np.concatenate([self._returns, self._come_back(new, found)])
+        ids, sizes, agrees, returns = [self._ids], [], [self._agrees], [self._returns]
+        for at in range(0, len(new), LEARNED_TOGETHER):
+            part = new[at:at + LEARNED_TOGETHER]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            agrees.append(np.array([a == b for a, b in zip(found, self.original.encode(part, num_threads=1))]))
+            returns.append(self._come_back(part, found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            sizes += map(len, found)
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        self._ids = np.concatenate([self._ids, *[np.array(x, np.int32) for x in found]])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
-        self._agrees = np.concatenate([self._agrees, agrees])
+        self._ids, self._agrees, self._returns = map(np.concatenate, (ids, agrees, returns))
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        self._met = np.concatenate([self._met, np.zeros(len(new), np.int64)])
 
     def _come_back(self, words: list[str], found: list[list[int]]) -> np.ndarray:
         """Whether decoding gives each word back; one by one only where many together fail."""
@@ -186,14 +210,11 @@ class PieceCodec:
         lead = " " if self.model.dummy_prefix else ""
         parts = [(WORD.findall(lead + t) if self.by_word else [lead + t]) if t else [] for t in texts]
         words = [w for part in parts for w in part]
-        before = len(self._known)
         self._learn(words)
-        if len(self._known) < before:
-            self._learn(words)
         code = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        start, size = self._ends[code], self._ends[code + 1] - self._ends[code]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self._ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        self._met += np.bincount(code, minlength=len(self._met))
+        ids, ends = self._ids_of(code)
+        ends = np.concatenate([[0], ends])
         cuts = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int64)
         agrees, returns = (np.diff(np.concatenate([[0], np.cumsum(~known[code])])[cuts]) == 0
                            for known in (self._agrees, self._returns))

@@ -173,6 +173,28 @@ def test_round_trips_by_word_match_decoding_whole_texts():
     assert 0 < returns.sum() < len(texts)
 
 
+def test_pieces_are_the_same_when_rare_words_are_forgotten(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE), "rb") as f:
+        data = f.read()
+    texts = [f"the same words and number{i} word{i % 7} 漢{i}" for i in range(300)] + ["", "\x00"]
+    whole = pieces.PieceCodec(data).encode(texts)
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    monkeypatch.setattr(pieces, "LEARNED_TOGETHER", 8, raising=False)
+    coder, found, learned = pieces.PieceCodec(data), [], []
+    original = coder.original.encode
+    coder.original = type("Counted", (), {"encode": lambda self, words, **options: (
+        learned.append(words), original(words, **options))[1]})()
+    for k in range(0, len(texts), 10):
+        found.append(coder.encode(texts[k:k + 10]))
+    assert np.concatenate([ids for ids, *_ in found]).tolist() == whole[0].tolist()
+    assert np.concatenate([np.diff(ends, prepend=0) for _, ends, *_ in found]).tolist() == \
+        np.diff(whole[1], prepend=0).tolist()
+    for k in (2, 3):
+        assert np.concatenate([part[k] for part in found]).tolist() == whole[k].tolist()
+    assert max(map(len, learned)) <= 8
+    assert [w for part in learned for w in part].count(" same") == 1
+
+
 def test_number_signs_are_no_letters():
     assert not language.gram_counts("½ ² Ⅷ 12 _ ٣").any() and language.gram_counts("一").any()
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
